@@ -50,17 +50,23 @@ def term_stats(df: DataFrame, tokens_col: str = WORDS, extra: dict[str, Column]
     return exploded.select(F.col("_t.term").alias("term"), F.col("_t.first").alias("first"), *extra.keys())
 
 
+def rank_terms(stats: DataFrame, min_df: int = DEFAULT_MIN_DF, vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
+    """Vocabulary ``term_index, term, tf, df`` from per-token rows of :func:`term_stats`.
+
+    One aggregation (combined map-side, so a very common term costs one row
+    per task), then a top-``vocab_size`` selection, which never sorts the
+    whole term table.
+    """
+    agg = stats.groupBy("term").agg(F.count(F.lit(1)).alias("tf"), F.count_if("first").alias("df"))
+    top = agg.filter(F.col("df") >= min_df).orderBy(F.desc("tf"), F.asc("term")).limit(vocab_size)
+    order = Window.orderBy(F.desc("tf"), F.asc("term"))
+    return top.select((F.row_number().over(order) - 1).cast("int").alias("term_index"), "term", "tf", "df")
+
+
 def vocabulary(df: DataFrame, tokens_col: str = WORDS, min_df: int = DEFAULT_MIN_DF,
                vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
     """The vocabulary table ``term_index, term, tf, df`` of a tokenized table."""
-    stats = term_stats(df, tokens_col).groupBy("term").agg(
-        F.count(F.lit(1)).alias("tf"), F.count_if("first").alias("df")
-    )
-    top = stats.filter(F.col("df") >= min_df).orderBy(F.desc("tf"), F.asc("term")).limit(vocab_size)
-    order = Window.orderBy(F.desc("tf"), F.asc("term"))
-    return top.select(
-        (F.row_number().over(order) - 1).cast("int").alias("term_index"), "term", "tf", "df"
-    )
+    return rank_terms(term_stats(df, tokens_col), min_df, vocab_size)
 
 
 def vocabulary_terms(vocab: DataFrame) -> list[str]:
