@@ -19,6 +19,7 @@ from shelfwise.operators import metrics as M
 from shelfwise.operators import models as ML
 from shelfwise.operators.cleaning import INDEX, LABEL, TITLE
 from shelfwise.operators.features import feature_model, vocabulary, vocabulary_terms
+from shelfwise.operators.requests import first_arrivals
 from shelfwise.plans import store
 from shelfwise.plans.common import clean_table, output_dir
 from shelfwise.plans.text import feature_stages, saved_vocabulary, with_tokens
@@ -181,18 +182,6 @@ def tree_split_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def first_arrivals(requests: DataFrame) -> DataFrame:
-    """One row per request_id: the row with the earliest ``received_at`` (copies there are equal)."""
-    fields = [c for c in requests.columns if c not in ("request_id", "received_at")]
-    first = requests.groupBy("request_id").agg(
-        F.min_by(F.struct("received_at", *fields), F.col("received_at")).alias("_f"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
-        F.count(F.lit(1)).alias("arrivals"),
-    )
-    return first.select("request_id", "first_received_at", "last_received_at", "arrivals", *[F.col(f"_f.{c}").alias(c) for c in fields])
-
-
 def prediction_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of first arrival: requests with a title and the share the forest predicts positive."""
     requests = first_arrivals(read_table(spark, data_dir, "title_requests").select("request_id", "received_at", TITLE))
