@@ -40,19 +40,50 @@ def boosted(max_iter: int = 5, max_depth: int = 3, step_size: float = 0.1, seed:
     )
 
 
-def fit(feature_stages: PipelineModel, estimator, rows: DataFrame) -> PipelineModel:
+WEIGHT = "_weight"
+
+
+def collapse_duplicates(featurized: DataFrame, label: str, features: str) -> DataFrame:
+    """Identical (features, label) rows merged into one row weighted by their count.
+
+    Titles repeat heavily (one book can hold a tenth of all rows), so this
+    shrinks tree training by the duplication factor. The map-side partial
+    aggregation merges a hot title within each task before the shuffle.
+    """
+    key = F.to_json(F.struct(F.col(features).alias("v")))
+    return featurized.groupBy(F.col(label), key.alias("_key")).agg(
+        F.first(features).alias(features), F.count(F.lit(1)).cast("double").alias(WEIGHT)
+    ).drop("_key")
+
+
+def fit(feature_stages: PipelineModel, estimator, rows: DataFrame, collapse: bool | None = None) -> PipelineModel:
     """Fit ``estimator`` on the featurized ``rows``; returns features and classifier as one model.
 
-    The featurized rows are persisted for the duration of the fit, because
-    tree training reads them several times (metadata, split candidates,
-    binning); they are released afterwards.
+    ``collapse`` trains on weighted distinct (features, label) rows. It is the
+    default for boosted trees, where it leaves the training objective
+    unchanged (no row subsampling; split statistics and leaf values are
+    weighted sums). A forest's bootstrap draws per row, so a forest trains on
+    every row unless asked otherwise.
+
+    The training rows are persisted for the duration of the fit, because tree
+    training reads them several times (metadata, split candidates, binning);
+    they are released afterwards.
     """
-    featurized = feature_stages.transform(rows).select(estimator.getLabelCol(), estimator.getFeaturesCol())
+    label, features = estimator.getLabelCol(), estimator.getFeaturesCol()
+    if collapse is None:
+        collapse = isinstance(estimator, GBTClassifier)
+    featurized = feature_stages.transform(rows).select(label, features)
+    if collapse:
+        featurized = collapse_duplicates(featurized, label, features)
+        estimator = estimator.copy().setWeightCol(WEIGHT)
     featurized = featurized.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         classifier = estimator.fit(featurized)
     finally:
         featurized.unpersist()
+    if collapse:
+        classifier = classifier.copy()
+        classifier.clear(classifier.weightCol)
     return PipelineModel(list(feature_stages.stages) + [classifier])
 
 
