@@ -15,9 +15,12 @@ def dedupe_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEDUPE_REQUESTS_SQL = """
-SELECT request_id, min(received_at) AS first_received_at, max(received_at) AS last_received_at,
-       CAST(count(*) AS BIGINT) AS arrivals,
-       arg_min(requested_at, received_at) AS requested_at, arg_min(model_kind, received_at) AS model_kind,
-       arg_min(book_title, received_at) AS book_title
-FROM title_requests GROUP BY request_id
+WITH g AS (
+  SELECT request_id, min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+         CAST(count(*) AS BIGINT) AS arrivals,
+         arg_min({'requested_at': requested_at, 'model_kind': model_kind, 'book_title': book_title}, received_at) AS f
+  FROM title_requests GROUP BY request_id)
+SELECT request_id, first_received_at, last_received_at, arrivals,
+       f.requested_at AS requested_at, f.model_kind AS model_kind, f.book_title AS book_title
+FROM g
 """

@@ -30,8 +30,9 @@ def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_REQUEST_COUNTS_SQL = """
 WITH t AS (SELECT * FROM title_requests
            WHERE requested_at IS NOT NULL AND requested_at >= received_at - INTERVAL 2 HOUR),
-f AS (SELECT request_id, arg_min(requested_at, received_at) AS requested_at, arg_min(model_kind, received_at) AS model_kind
-      FROM t GROUP BY request_id)
+g AS (SELECT request_id, arg_min({'requested_at': requested_at, 'model_kind': model_kind}, received_at) AS r
+      FROM t GROUP BY request_id),
+f AS (SELECT request_id, r.requested_at AS requested_at, r.model_kind AS model_kind FROM g)
 SELECT date_trunc('hour', requested_at) AS window_start,
        CASE WHEN lower(trim(model_kind)) IN ('rf', 'gbt') THEN lower(trim(model_kind)) ELSE 'other' END AS kind,
        CAST(count(*) AS BIGINT) AS requests
