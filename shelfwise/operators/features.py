@@ -85,8 +85,12 @@ def stop_word_remover(words: list[str], input_col: str = WORDS, output_col: str
     return StopWordsRemover(inputCol=input_col, outputCol=output_col, stopWords=list(words), caseSensitive=False)
 
 
-def feature_model(text_col: str, terms: list[str], stop_words: list[str] | None = None) -> PipelineModel:
-    """Tokenizer (+ optional stop-word removal) and word counts over ``terms`` as one model."""
+def feature_model(text_col: str, terms: list[str], stop_words: list[str] | None = None,
+                  binary: bool = False) -> PipelineModel:
+    """Tokenizer (+ optional stop-word removal) and word counts over ``terms`` as one model.
+
+    ``binary`` gives term presence (0 or 1) instead of counts.
+    """
     if not terms:
         raise ValueError("the vocabulary is empty: no term reaches the minimum row count")
     stages = [tokenizer(text_col)]
@@ -94,7 +98,7 @@ def feature_model(text_col: str, terms: list[str], stop_words: list[str] | None
     if stop_words is not None:
         stages.append(stop_word_remover(stop_words))
         counted = FILTERED
-    stages.append(CountVectorizerModel.from_vocabulary(terms, inputCol=counted, outputCol=FEATURES))
+    stages.append(CountVectorizerModel.from_vocabulary(terms, inputCol=counted, outputCol=FEATURES, binary=binary))
     return PipelineModel(stages)
 
 
