@@ -57,31 +57,40 @@ def keep_classes(df: DataFrame, label: str = LABEL, classes: tuple[float, ...] =
     return df.filter(F.col(label).isin(*classes))
 
 
+# The columns a clean row needs filled in.
+REQUIRED = (TITLE, AUTHOR, RATING, LABEL)
+
+
 def clean(df: DataFrame) -> DataFrame:
-    """The clean rows of a raw rating table, rating and label as doubles."""
-    return keep_classes(drop_nulls(cast_numbers(df)))
+    """The clean rows of a raw rating table, rating and label as doubles.
+
+    Only the four required columns are checked, with plain null tests, so a
+    job that needs a few columns reads only those from the scan and the null
+    tests reach the Parquet reader.
+    """
+    typed = cast_numbers(df)
+    return typed.filter(
+        F.col(TITLE).isNotNull() & F.col(AUTHOR).isNotNull() & F.col(RATING).isNotNull() & F.col(LABEL).isin(0, 1)
+    )
 
 
-def rejection_reason(raw: DataFrame) -> Column:
+def rejection_reason() -> Column:
     """The first failing check of a raw row, or ``'clean'``."""
     rating = parse_number(F.col(RATING))
     label = parse_number(F.col(LABEL))
-    others = [c for c in raw.columns if c not in (TITLE, AUTHOR, RATING, LABEL)]
-    other_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in others], F.lit(False))
     return (
         F.when(F.col(TITLE).isNull(), "null_title")
         .when(F.col(AUTHOR).isNull(), "null_author")
         .when(rating.isNull(), "bad_rating")
         .when(label.isNull(), "bad_label")
         .when(~label.isin(0, 1), "label_out_of_range")
-        .when(other_null, "null_other")
         .otherwise(CLEAN)
     )
 
 
 def tag_rows(raw: DataFrame) -> DataFrame:
     """Every raw row with rating and label as doubles and a ``reason`` column."""
-    return cast_numbers(raw.withColumn("reason", rejection_reason(raw)))
+    return cast_numbers(raw.withColumn("reason", rejection_reason()))
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.3, seed: int = 100) -> DataFrame:

@@ -37,8 +37,7 @@ def parsed_sql(table: str) -> str:
 
 def clean_sql(table: str) -> str:
     return (
-        f"SELECT * FROM ({parsed_sql(table)}) p WHERE row_index IS NOT NULL AND user_id IS NOT NULL "
-        f"AND isbn IS NOT NULL AND book_title IS NOT NULL AND book_author IS NOT NULL "
+        f"SELECT * FROM ({parsed_sql(table)}) p WHERE book_title IS NOT NULL AND book_author IS NOT NULL "
         f"AND book_rating IS NOT NULL AND should_read IN (0, 1)"
     )
 

@@ -248,7 +248,7 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str, rsd: float = 0.005
     """Estimated distinct tokens of clean rows and distinct non-null titles of all rows, in one scan."""
     raw = read_table(spark, data_dir, "book_ratings")
     clean_flag = F.col("reason") == "clean"
-    tagged = raw.select(TITLE, rejection_reason(raw).alias("reason"))
+    tagged = raw.select(TITLE, rejection_reason().alias("reason"))
     exploded = tagged.select(TITLE, F.explode_outer(F.when(clean_flag, tokens(F.col(TITLE)))).alias("_tok"))
     return exploded.agg(
         F.approx_count_distinct("_tok", rsd).alias("distinct_terms"),

@@ -44,7 +44,7 @@ def test_clean_keeps_blank_titles_and_copies(spark):
 
 
 def test_reasons_in_order(spark):
-    got = dict(raw(spark).select("row_index", rejection_reason(raw(spark)).alias("r")).distinct().collect())
+    got = dict(raw(spark).select("row_index", rejection_reason().alias("r")).distinct().collect())
     assert got[6] == "null_title" and got[7] == "null_author" and got[8] == "bad_rating"
     assert got[10] == "bad_label" and got[11] == "bad_label"
     assert got[9] == "label_out_of_range" and got[12] == "label_out_of_range"
