@@ -234,14 +234,17 @@ FROM t GROUP BY term
 def approx_term_frequency(spark: SparkSession, data_dir: str, share: float = 0.00075) -> DataFrame:
     """Heavy title tokens: those holding at least ``share`` of all token occurrences.
 
-    Counting is a map-side combined aggregation over one scan; the total N is
-    taken from the aggregated counts, so no second pass over the rows is made.
+    One pass over the corpus: a map-side combined count per token, written as
+    a table; the total N and the threshold then come from that small table.
     The counts are exact, which is inside any allowed error.
     """
     stats = term_stats(with_tokens(clean_table(spark, data_dir)), WORDS)
-    counts = stats.groupBy("term").agg(F.count(F.lit(1)).alias("tf_estimate"))
+    path = output_dir(spark, data_dir, "token_counts")
+    stats.groupBy("term").agg(F.count(F.lit(1)).alias("tf_estimate")).write.mode("overwrite").parquet(path)
+    counts = spark.read.parquet(path)
     total = counts.agg(F.sum("tf_estimate").alias("_n"))
-    return counts.crossJoin(F.broadcast(total)).filter(F.col("tf_estimate") >= F.col("_n") * share).drop("_n")
+    heavy = counts.crossJoin(F.broadcast(total)).filter(F.col("tf_estimate") >= F.col("_n") * share)
+    return heavy.select("term", "tf_estimate")
 
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
