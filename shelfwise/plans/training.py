@@ -118,10 +118,33 @@ def gbt_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest and the boosted model evaluated on the same clean test rows."""
-    rf = evaluation(spark, data_dir, FOREST).select(F.lit("rf").alias("model"), "*")
-    gbt = evaluation(spark, data_dir, BOOSTED).select(F.lit("gbt").alias("model"), "*")
-    return rf.unionByName(gbt)
+    """The forest and the boosted model evaluated on the same clean test rows, in one pass.
+
+    Both models use the saved vocabulary, so the test rows are featurized
+    once, each classifier adds its own prediction column, and one aggregation
+    counts the confusion cells of both.
+    """
+    forest, boosted = saved_model(spark, data_dir, FOREST), saved_model(spark, data_dir, BOOSTED)
+    if forest.stages[-2].vocabulary != boosted.stages[-2].vocabulary:
+        raise ValueError("forest and boosted model were trained on different vocabularies")
+    rows = PipelineModel(forest.stages[:-1]).transform(clean_table(spark, data_dir, "test_ratings"))
+    for name, model in (("rf", forest), ("gbt", boosted)):
+        rows = ML.classifier_of(model).copy().setPredictionCol(f"_p_{name}").setProbabilityCol("").setRawPredictionCol("").transform(rows)
+    y = F.col(LABEL)
+    cells = []
+    for name in ("rf", "gbt"):
+        p = F.col(f"_p_{name}")
+        cells += [
+            F.count_if((y == 0) & (p == 0)).alias(f"tn_{name}"), F.count_if((y == 0) & (p == 1)).alias(f"fp_{name}"),
+            F.count_if((y == 1) & (p == 0)).alias(f"fn_{name}"), F.count_if((y == 1) & (p == 1)).alias(f"tp_{name}"),
+        ]
+    per_model = F.array(
+        *[
+            F.struct(F.lit(name).alias("model"), *[F.col(f"{c}_{name}").alias(c) for c in M.COUNT_COLUMNS])
+            for name in ("rf", "gbt")
+        ]
+    )
+    return rows.agg(*cells).select(F.inline(per_model)).select("*", *M.rate_columns())
 
 
 def predict(model: PipelineModel, rows: DataFrame, text: str = TITLE) -> DataFrame:
