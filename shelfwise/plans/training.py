@@ -238,3 +238,37 @@ def holdout_forest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_boosted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A boosted model trained on rows outside the title-hash holdout, measured on the held-out rows."""
     return _holdout(spark, data_dir, lambda: ML.boosted(max_iter=5, max_depth=3, step_size=0.1, seed=42))
+
+
+CALIBRATION_BANDS = 10
+
+
+def calibration_bands(spark: SparkSession, data_dir: str, bands: int = CALIBRATION_BANDS) -> DataFrame:
+    """For each saved model and each equal-width band of its class-1 probability on the clean test rows:
+    rows, labelled positives, mean probability and positive share.
+
+    A well calibrated model has a positive share close to the mean probability
+    in every band. Both models score the featurized rows in one pass, and the
+    bands are one grouped aggregation.
+    """
+    forest, boosted = saved_model(spark, data_dir, FOREST), saved_model(spark, data_dir, BOOSTED)
+    rows = PipelineModel(forest.stages[:-1]).transform(clean_table(spark, data_dir, "test_ratings"))
+    for name, model in (("rf", forest), ("gbt", boosted)):
+        clf = ML.classifier_of(model).copy().setProbabilityCol(f"_prob_{name}")
+        rows = clf.setPredictionCol(f"_pred_{name}").setRawPredictionCol(f"_raw_{name}").transform(rows)
+    scored = rows.select(
+        LABEL,
+        F.inline(F.array(*[
+            F.struct(F.lit(name).alias("model"), ML.p1(f"_prob_{name}").alias("p1")) for name in ("rf", "gbt")
+        ])),
+    )
+    band = F.least(F.floor(F.col("p1") * bands), F.lit(bands - 1)).cast("int")
+    out = scored.groupBy("model", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(LABEL) == 1).alias("positives"),
+        F.avg("p1").alias("mean_p1"),
+    )
+    return out.select(
+        "model", "band", (F.col("band") / bands).alias("p1_from"), ((F.col("band") + 1) / bands).alias("p1_to"),
+        "rows", "positives", "mean_p1", (F.col("positives") / F.col("rows")).alias("positive_share"),
+    )

@@ -136,3 +136,14 @@ def test_split_terms_agree_with_nodes(spark, sf001):
     terms = training.tree_split_terms(spark, sf001).collect()
     assert sum(r.splits for r in terms) == splits
     assert all(r.splits >= r.trees and r.trees <= 5 for r in terms)
+
+
+def test_calibration_bands_cover_every_test_row(spark, sf001):
+    rows = training.calibration_bands(spark, sf001).collect()
+    n = clean_table(spark, sf001, "test_ratings").count()
+    for model in ("rf", "gbt"):
+        mine = [r for r in rows if r.model == model]
+        assert sum(r.rows for r in mine) == n
+        for r in mine:
+            assert 0 <= r.band < 10 and r.p1_from <= r.mean_p1 <= r.p1_to
+            assert r.positive_share == r.positives / r.rows
