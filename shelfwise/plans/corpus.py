@@ -249,11 +249,3 @@ def corpus_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CORPUS_CSV_ROUNDTRIP_SQL = "SELECT * FROM book_ratings"
-
-
-def export_test_sample(spark: SparkSession, data_dir: str, path: str, fraction: float = 0.3, seed: int = 100) -> DataFrame:
-    """Write a seeded sample of clean rows, without the index column, as a CSV test file."""
-    sample = drop_columns(sample_rows(clean_table(spark, data_dir), fraction, seed), INDEX_COLUMNS)
-    write_csv(sample, path)
-    return sample
-

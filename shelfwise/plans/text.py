@@ -17,7 +17,10 @@ from shelfwise.operators.features import (
 )
 from shelfwise.plans import store
 from shelfwise.plans.common import clean_sql, clean_table, output_dir, tokens_sql
-from shelfwise.plans.corpus import export_test_sample
+from shelfwise.operators.cleaning import sample_rows
+from shelfwise.plans.corpus import INDEX_COLUMNS
+from shelfwise.sources.csv import write_csv
+from shelfwise.sources.models import load_model, save_model
 from shelfwise.sources.tables import read_table, table_path
 
 # The stored layout of a rating table, given explicitly when the corpus is read.
@@ -104,8 +107,8 @@ def prepare_corpus(spark: SparkSession, data_dir: str, min_df: int = DEFAULT_MIN
     the saved feature stages (tokenizer and word counts).
     """
     raw = spark.read.schema(RATINGS_SCHEMA).parquet(table_path(data_dir, "book_ratings"))
-    rows = keep_classes(drop_nulls(cast_numbers(drop_columns(raw, ("_c0",)))))
-    export_test_sample(spark, data_dir, output_dir(spark, data_dir, "test_sample_csv"), fraction, seed)
+    rows = keep_classes(drop_nulls(cast_numbers(drop_columns(raw, INDEX_COLUMNS))))
+    write_csv(sample_rows(rows, fraction, seed), output_dir(spark, data_dir, "test_sample_csv"))
     vocab_path = output_dir(spark, data_dir, "vocabulary")
     corpus_vocabulary(rows, min_df, vocab_size).write.mode("overwrite").parquet(vocab_path)
     vocab = spark.read.parquet(vocab_path)
@@ -294,9 +297,12 @@ FROM agg
 
 
 def feature_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts of clean test rows from the feature stages saved and loaded back from disk."""
-    stages = feature_stages(spark, data_dir)
-    return exploded_counts(stages.transform(clean_table(spark, data_dir, "test_ratings")), [INDEX])
+    """Fit the feature stages, save them (overwriting), load them back and count words of clean test rows."""
+    vocab = fit_vocabulary(spark, data_dir)
+    path = output_dir(spark, data_dir, "feature_stages_roundtrip")
+    save_model(feature_model(TITLE, vocabulary_terms(vocab)), path)
+    loaded = load_model(path)
+    return exploded_counts(loaded.transform(clean_table(spark, data_dir, "test_ratings")), [INDEX])
 
 
 FEATURE_MODEL_ROUNDTRIP_SQL = f"""
