@@ -43,6 +43,19 @@ def boosted(max_iter: int = 5, max_depth: int = 3, step_size: float = 0.1, seed:
 WEIGHT = "_weight"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` split into at least as many partitions as the cluster runs tasks at once.
+
+    Tree training passes over its rows many times, one task per partition, so
+    a small input held in one file would otherwise train on one core. Inputs
+    that already have enough partitions are left as they are.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def collapse_duplicates(featurized: DataFrame, label: str, features: str) -> DataFrame:
     """Identical (features, label) rows merged into one row weighted by their count.
 
@@ -76,7 +89,7 @@ def fit(feature_stages: PipelineModel, estimator, rows: DataFrame, collapse: boo
     if collapse:
         featurized = collapse_duplicates(featurized, label, features)
         estimator = estimator.copy().setWeightCol(WEIGHT)
-    featurized = featurized.persist(StorageLevel.MEMORY_AND_DISK)
+    featurized = spread(featurized).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         classifier = estimator.fit(featurized)
     finally:
