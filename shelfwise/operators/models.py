@@ -44,14 +44,16 @@ WEIGHT = "_weight"
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` split into at least as many partitions as the cluster runs tasks at once.
+    """``df`` split into exactly as many partitions as the cluster runs tasks at once.
 
-    Tree training passes over its rows many times, one task per partition, so
-    a small input held in one file would otherwise train on one core. Inputs
-    that already have enough partitions are left as they are.
+    Tree training makes many passes over its cached rows, one task per
+    partition, and merges a per-task array of split statistics after each
+    pass. Fewer partitions than task slots leave cores idle (a small table in
+    one file trains on one core); more partitions add waves and merges. One
+    partition per slot gives one wave per pass at any cluster size.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    if df.rdd.getNumPartitions() == parallelism:
         return df
     return df.repartition(parallelism)
 
