@@ -128,11 +128,30 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     if forest.stages[-2].vocabulary != boosted.stages[-2].vocabulary:
         raise ValueError("forest and boosted model were trained on different vocabularies")
     rows = PipelineModel(forest.stages[:-1]).transform(clean_table(spark, data_dir, "test_ratings"))
-    for name, model in (("rf", forest), ("gbt", boosted)):
-        rows = ML.classifier_of(model).copy().setPredictionCol(f"_p_{name}").setProbabilityCol("").setRawPredictionCol("").transform(rows)
+    return _compare(rows, [("rf", forest), ("gbt", boosted)], "model")
+
+
+def impurity_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock forest grown with Gini and with entropy splits, evaluated on the same clean test rows.
+
+    The Gini forest is the saved one; the entropy forest is trained with the
+    same trees, depth, seed and vocabulary. The test rows are featurized once
+    and both forests are counted in one aggregation.
+    """
+    gini = saved_model(spark, data_dir, FOREST)
+    stages = PipelineModel(gini.stages[:-1])
+    entropy = ML.fit(stages, ML.forest(num_trees=5, max_depth=5, impurity="entropy"), clean_table(spark, data_dir))
+    return _compare(stages.transform(clean_table(spark, data_dir, "test_ratings")),
+                    [("gini", gini), ("entropy", entropy)], "impurity")
+
+
+def _compare(rows: DataFrame, models: list[tuple[str, PipelineModel]], name_col: str) -> DataFrame:
+    """Confusion counts and rates of several classifiers over the same featurized rows, in one pass."""
     y = F.col(LABEL)
     cells = []
-    for name in ("rf", "gbt"):
+    for name, model in models:
+        clf = ML.classifier_of(model).copy().setPredictionCol(f"_p_{name}").setProbabilityCol("").setRawPredictionCol("")
+        rows = clf.transform(rows)
         p = F.col(f"_p_{name}")
         cells += [
             F.count_if((y == 0) & (p == 0)).alias(f"tn_{name}"), F.count_if((y == 0) & (p == 1)).alias(f"fp_{name}"),
@@ -140,8 +159,8 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     per_model = F.array(
         *[
-            F.struct(F.lit(name).alias("model"), *[F.col(f"{c}_{name}").alias(c) for c in M.COUNT_COLUMNS])
-            for name in ("rf", "gbt")
+            F.struct(F.lit(name).alias(name_col), *[F.col(f"{c}_{name}").alias(c) for c in M.COUNT_COLUMNS])
+            for name, _ in models
         ]
     )
     return rows.agg(*cells).select(F.inline(per_model)).select("*", *M.rate_columns())

@@ -147,3 +147,12 @@ def test_calibration_bands_cover_every_test_row(spark, sf001):
         for r in mine:
             assert 0 <= r.band < 10 and r.p1_from <= r.mean_p1 <= r.p1_to
             assert r.positive_share == r.positives / r.rows
+
+
+def test_impurity_comparison_rows_add_up(spark, sf001):
+    rows = {r.impurity: r for r in training.impurity_comparison(spark, sf001).collect()}
+    n = clean_table(spark, sf001, "test_ratings").count()
+    assert set(rows) == {"gini", "entropy"}
+    assert all(r.tn + r.fp + r.fn + r.tp == n for r in rows.values())
+    assert len({r.tp + r.fn for r in rows.values()}) == 1
+    assert rows["gini"].tp == training.rf_evaluate(spark, sf001).collect()[0].tp
