@@ -91,3 +91,31 @@ def test_holdout_sides_are_stable(spark, sf01):
         clean_table(spark, sf01).select("row_index", "book_title"), "row_index"
     )
     assert sides.groupBy("book_title").agg(F.countDistinct("side").alias("n")).filter("n > 1").count() == 0
+
+
+def test_quarantines_hold_every_rejected_row(spark, odd):
+    from shelfwise.plans.common import output_dir
+
+    clean = corpus.clean_corpus(spark, odd)
+    rejected = corpus.quarantine(spark, odd)
+    raw = spark.read.parquet(f"{odd}/book_ratings.parquet")
+    assert clean.count() + rejected.count() == raw.count()
+    reasons = {r.reason: r.rows for r in corpus.rejected_row_reasons(spark, odd).collect()}
+    got = {r.reason: r["count"] for r in rejected.groupBy("reason").count().collect()}
+    assert {k: v for k, v in reasons.items() if v} == got
+
+    forms.validate_train_runs(spark, odd)
+    stored = spark.read.parquet(output_dir(spark, odd, "train_forms"))
+    assert stored.filter("part = 'rejected'").filter("valid").count() == 0
+    assert stored.filter("part = 'rejected'").filter("failed_field IS NULL").count() == 0
+
+
+def test_dump_quarantine_has_a_reason_per_incomplete_dump(spark, sf01):
+    from shelfwise.plans import dumps
+    from shelfwise.plans.common import output_dir
+
+    dumps.tree_dump_nodes(spark, sf01).count()
+    held = spark.read.parquet(output_dir(spark, sf01, "dump_quarantine"))
+    status = dumps.tree_dump_validation(spark, sf01)
+    assert held.count() == status.filter("status <> 'complete'").count()
+    assert {r.reason for r in held.collect()} <= {"null", "cut_off"}
