@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import LABEL
 from shelfwise.operators.features import FEATURES
+from shelfwise.operators.partitioning import exactly_slots
 from shelfwise.sources.models import saved_tree_nodes, saved_tree_weights, stage_path
 
 DEFAULT_SEED = 42
@@ -44,7 +45,7 @@ WEIGHT = "_weight"
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` split into exactly as many partitions as the cluster runs tasks at once.
+    """``df`` with exactly as many partitions as the cluster runs tasks at once.
 
     Tree training makes many passes over its cached rows, one task per
     partition, and merges a per-task array of split statistics after each
@@ -52,10 +53,7 @@ def spread(df: DataFrame) -> DataFrame:
     one file trains on one core); more partitions add waves and merges. One
     partition per slot gives one wave per pass at any cluster size.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() == parallelism:
-        return df
-    return df.repartition(parallelism)
+    return exactly_slots(df)
 
 
 def collapse_duplicates(featurized: DataFrame, label: str, features: str) -> DataFrame:
