@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.cleaning import LABEL
 from shelfwise.operators.features import FEATURES
 from shelfwise.operators.partitioning import exactly_slots
+from shelfwise.session import ensure_checkpoint_dir
 from shelfwise.sources.models import saved_tree_nodes, saved_tree_weights, stage_path
 
 DEFAULT_SEED = 42
@@ -78,11 +79,16 @@ def fit(feature_stages: PipelineModel, estimator, rows: DataFrame, collapse: boo
     weighted sums). A forest's bootstrap draws per row, so a forest trains on
     every row unless asked otherwise.
 
+    Boosting checkpoints its running predictions every ``checkpointInterval``
+    rounds into the shared folder, so a long run does not keep an ever longer
+    lineage to recompute after a lost executor.
+
     The training rows are persisted for the duration of the fit, because tree
     training reads them several times (metadata, split candidates, binning);
     they are released afterwards.
     """
     label, features = estimator.getLabelCol(), estimator.getFeaturesCol()
+    ensure_checkpoint_dir(rows.sparkSession)
     if collapse is None:
         collapse = isinstance(estimator, GBTClassifier)
     featurized = feature_stages.transform(rows).select(label, features)
