@@ -7,7 +7,6 @@ per-row map over the input (no shuffle).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import LABEL
 from shelfwise.operators.features import FEATURES
-from shelfwise.operators.partitioning import exactly_slots
+from shelfwise.operators.partitioning import cached_for_training
 from shelfwise.session import ensure_checkpoint_dir
 from shelfwise.sources.models import saved_tree_nodes, saved_tree_weights, stage_path
 
@@ -45,18 +44,6 @@ def boosted(max_iter: int = 5, max_depth: int = 3, step_size: float = 0.1, seed:
 WEIGHT = "_weight"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` with exactly as many partitions as the cluster runs tasks at once.
-
-    Tree training makes many passes over its cached rows, one task per
-    partition, and merges a per-task array of split statistics after each
-    pass. Fewer partitions than task slots leave cores idle (a small table in
-    one file trains on one core); more partitions add waves and merges. One
-    partition per slot gives one wave per pass at any cluster size.
-    """
-    return exactly_slots(df)
-
-
 def collapse_duplicates(featurized: DataFrame, label: str, features: str) -> DataFrame:
     """Identical (features, label) rows merged into one row weighted by their count.
 
@@ -83,9 +70,9 @@ def fit(feature_stages: PipelineModel, estimator, rows: DataFrame, collapse: boo
     rounds into the shared folder, so a long run does not keep an ever longer
     lineage to recompute after a lost executor.
 
-    The training rows are persisted for the duration of the fit, because tree
-    training reads them several times (metadata, split candidates, binning);
-    they are released afterwards.
+    The training rows are cached for the duration of the fit, because tree
+    training reads them several times (metadata, split candidates, binning),
+    and partitioned to the cluster's task slots; they are released afterwards.
     """
     label, features = estimator.getLabelCol(), estimator.getFeaturesCol()
     ensure_checkpoint_dir(rows.sparkSession)
@@ -95,7 +82,7 @@ def fit(feature_stages: PipelineModel, estimator, rows: DataFrame, collapse: boo
     if collapse:
         featurized = collapse_duplicates(featurized, label, features)
         estimator = estimator.copy().setWeightCol(WEIGHT)
-    featurized = spread(featurized).persist(StorageLevel.MEMORY_AND_DISK)
+    featurized = cached_for_training(featurized)
     try:
         classifier = estimator.fit(featurized)
     finally:

@@ -1,16 +1,36 @@
-"""Partition counts for per-row work."""
+"""Partitioning of cached training rows."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+# Fewest rows worth a task of their own in a training pass.
+MIN_ROWS_PER_TASK = 1_000
+
 
 def slots(df: DataFrame) -> int:
     """How many tasks the cluster runs at once."""
     return df.sparkSession.sparkContext.defaultParallelism
 
 
-def exactly_slots(df: DataFrame) -> DataFrame:
-    """``df`` with exactly one partition per task slot (for iterative training passes)."""
-    n = slots(df)
-    return df if df.rdd.getNumPartitions() == n else df.repartition(n)
+def cached_for_training(df: DataFrame) -> DataFrame:
+    """``df`` cached with one partition per task slot, but no partition under ``MIN_ROWS_PER_TASK`` rows.
+
+    Tree training makes many passes over its cached rows, one task per
+    partition, and merges a per-task array of split statistics after each
+    pass. Fewer partitions than slots leave cores idle (a table stored as one
+    file would train on one core); more add task waves and merges, and tiny
+    partitions on a large cluster are mostly scheduling. The row count comes
+    from materializing the cache, so the rows are computed once; they are
+    repartitioned (from the cache) only when the count calls for it.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached.count()
+    target = max(1, min(slots(df), rows // MIN_ROWS_PER_TASK))
+    if cached.rdd.getNumPartitions() == target:
+        return cached
+    spread = cached.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
+    spread.count()
+    cached.unpersist()
+    return spread
