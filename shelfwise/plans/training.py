@@ -249,6 +249,21 @@ def _holdout(spark: SparkSession, data_dir: str, make_estimator) -> DataFrame:
     return sizes.crossJoin(metrics)
 
 
+def held_out_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest and the boosted model trained on the same title-hash training side and measured
+    on the same held-out side, with one vocabulary and one scoring pass.
+
+    Unlike the test file, the held-out side shares no title with the training
+    rows, so the comparison is not flattered by memorised titles.
+    """
+    rows = clean_table(spark, data_dir).withColumn("_test", is_held_out(F.col(TITLE)))
+    train, test = rows.filter(~F.col("_test")), rows.filter(F.col("_test"))
+    stages = feature_model(TITLE, vocabulary_terms(vocabulary(with_tokens(train), min_df=HOLDOUT_MIN_DF)))
+    forest = ML.fit(stages, ML.forest(num_trees=5, max_depth=5, impurity="gini", seed=42), train)
+    boosted = ML.fit(stages, ML.boosted(max_iter=5, max_depth=3, step_size=0.1, seed=42), train)
+    return _compare(stages.transform(test), [("rf", forest), ("gbt", boosted)], "model")
+
+
 def holdout_forest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest trained on rows outside the title-hash holdout, measured on the held-out rows."""
     return _holdout(spark, data_dir, lambda: ML.forest(num_trees=5, max_depth=5, impurity="gini", seed=42))

@@ -156,3 +156,11 @@ def test_impurity_comparison_rows_add_up(spark, sf001):
     assert all(r.tn + r.fp + r.fn + r.tp == n for r in rows.values())
     assert len({r.tp + r.fn for r in rows.values()}) == 1
     assert rows["gini"].tp == training.rf_evaluate(spark, sf001).collect()[0].tp
+
+
+def test_held_out_comparison_matches_single_model_jobs(spark, sf001):
+    rows = {r.model: r for r in training.held_out_model_comparison(spark, sf001).collect()}
+    boosted = training.holdout_boosted_metrics(spark, sf001).collect()[0]
+    assert rows["gbt"].tp + rows["gbt"].fn + rows["gbt"].tn + rows["gbt"].fp == boosted.test_rows
+    assert (rows["gbt"].tn, rows["gbt"].fp, rows["gbt"].fn, rows["gbt"].tp) == (boosted.tn, boosted.fp, boosted.fn, boosted.tp)
+    assert rows["rf"].tp + rows["rf"].fn == rows["gbt"].tp + rows["gbt"].fn
