@@ -1,9 +1,10 @@
-"""Partitioning of cached training rows."""
+"""Data placement: partitioning of cached training rows and broadcasting of small sides."""
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Fewest rows worth a task of their own in a training pass.
 MIN_ROWS_PER_TASK = 1_000
@@ -34,3 +35,18 @@ def cached_for_training(df: DataFrame) -> DataFrame:
     spread.count()
     cached.unpersist()
     return spread
+
+
+# Largest side table, in rows, that is broadcast to every task.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its row count (checked here) is at most ``max_rows``.
+
+    A broadcast join sends the small side to every task, so a hot key on the
+    large side (a word in a third of all titles) stays in the tasks that read
+    it. Above the limit the join is left to the planner, whose adaptive
+    execution splits skewed partitions of a sort-merge join.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -18,6 +18,7 @@ from shelfwise.operators.features import (
 from shelfwise.plans import store
 from shelfwise.plans.common import clean_sql, clean_table, output_dir, tokens_sql
 from shelfwise.operators.cleaning import sample_rows
+from shelfwise.operators.partitioning import broadcast_if_small
 from shelfwise.plans.corpus import INDEX_COLUMNS
 from shelfwise.sources.csv import write_csv
 from shelfwise.sources.models import load_model, save_model
@@ -56,9 +57,13 @@ FROM (SELECT row_index, {tokens_sql('book_title')} AS toks FROM book_ratings WHE
 
 
 def stop_list(spark: SparkSession, data_dir: str, list_name: str = "english") -> DataFrame:
-    """Distinct lower-cased words of one stop-word list, as a one-column table ``word``."""
+    """Distinct lower-cased words of one stop-word list, as a one-column table ``word``.
+
+    Broadcast when its size is within the broadcast limit, so joining it to
+    the token stream never shuffles tokens by word.
+    """
     words = read_table(spark, data_dir, "stop_words").filter(F.col("list_name") == list_name)
-    return words.select(F.lower(F.col("word")).alias("word")).distinct()
+    return broadcast_if_small(words.select(F.lower(F.col("word")).alias("word")).distinct())
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
