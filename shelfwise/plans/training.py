@@ -17,12 +17,13 @@ from shelfwise.functions.hashing import is_held_out
 from shelfwise.functions.values import label_name, utc_day
 from shelfwise.operators import metrics as M
 from shelfwise.operators import models as ML
-from shelfwise.operators.cleaning import INDEX, LABEL, TITLE
+from shelfwise.operators.cleaning import INDEX, LABEL, TITLE, clean
 from shelfwise.operators.features import feature_model, vocabulary, vocabulary_terms
 from shelfwise.operators.requests import first_arrivals
 from shelfwise.plans import store
 from shelfwise.plans.common import clean_table, output_dir
 from shelfwise.plans.text import feature_stages, saved_vocabulary, with_tokens
+from shelfwise.sources.csv import read_csv
 from shelfwise.sources.models import load_model, save_model
 from shelfwise.sources.tables import read_table
 
@@ -103,18 +104,32 @@ def gbt_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(INDEX, ML.margin().alias("margin"), ML.p1().alias("p1"), "prediction")
 
 
-def evaluation(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return M.binary_metrics(scored_test_rows(spark, data_dir, kind), LABEL, "prediction")
+# Columns of a labelled test file written as CSV (the sample that prepare_corpus exports).
+TEST_CSV_SCHEMA = "user_id bigint, isbn string, book_title string, book_author string, book_rating string, should_read string"
 
 
-def rf_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts and rates of the saved forest on the clean test rows."""
-    return evaluation(spark, data_dir, FOREST)
+def evaluation(spark: SparkSession, data_dir: str, kind: str, test_csv: str | None = None) -> DataFrame:
+    """Confusion counts and rates of a saved model on clean labelled rows.
 
+    The rows are the ``test_ratings`` table, or the labelled CSV file(s) at
+    ``test_csv`` when given.
+    """
+    if test_csv is None:
+        rows = clean_table(spark, data_dir, "test_ratings")
+    else:
+        rows = clean(read_csv(spark, test_csv, TEST_CSV_SCHEMA))
+    scored = saved_model(spark, data_dir, kind).transform(rows)
+    return M.binary_metrics(scored, LABEL, "prediction")
+
+
+def rf_evaluate(spark: SparkSession, data_dir: str, test_csv: str | None = None) -> DataFrame:
+    """Confusion counts and rates of the saved forest on the clean test rows (or a labelled CSV file)."""
+    return evaluation(spark, data_dir, FOREST, test_csv)
 
-def gbt_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts and rates of the saved boosted model on the clean test rows."""
-    return evaluation(spark, data_dir, BOOSTED)
+
+def gbt_evaluate(spark: SparkSession, data_dir: str, test_csv: str | None = None) -> DataFrame:
+    """Confusion counts and rates of the saved boosted model on the clean test rows (or a labelled CSV file)."""
+    return evaluation(spark, data_dir, BOOSTED, test_csv)
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +195,12 @@ def _predict_requests(spark: SparkSession, data_dir: str, kind: str) -> DataFram
     )
 
 
+def predict_titles(spark: SparkSession, data_dir: str, titles: list[str | None], kind: str = FOREST) -> DataFrame:
+    """Class names for a few titles typed in by hand (for interactive use; tables go through :func:`predict`)."""
+    rows = spark.createDataFrame([(t,) for t in titles], f"{TITLE} string")
+    return predict(saved_model(spark, data_dir, kind), rows).select(TITLE, "prediction", "label_name")
+
+
 def rf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's class name for every requested title."""
     return _predict_requests(spark, data_dir, FOREST)

@@ -119,3 +119,24 @@ def test_dump_quarantine_has_a_reason_per_incomplete_dump(spark, sf01):
     status = dumps.tree_dump_validation(spark, sf01)
     assert held.count() == status.filter("status <> 'complete'").count()
     assert {r.reason for r in held.collect()} <= {"null", "cut_off"}
+
+
+def test_evaluate_the_exported_test_file(spark, sf001):
+    from shelfwise.operators.cleaning import clean
+    from shelfwise.plans.common import output_dir
+    from shelfwise.sources.csv import read_csv
+
+    text.prepare_corpus(spark, sf001)
+    path = output_dir(spark, sf001, "test_sample_csv")
+    n = clean(read_csv(spark, path, training.TEST_CSV_SCHEMA)).count()
+    for job in (training.rf_evaluate, training.gbt_evaluate):
+        r = job(spark, sf001, test_csv=path).collect()[0]
+        assert r.tn + r.fp + r.fn + r.tp == n
+
+
+def test_predict_titles_by_hand(spark, sf001):
+    # Made-up titles: numeric-looking, quoted, empty and missing.
+    out = training.predict_titles(spark, sf001, ["1984", 'Say "hi", world', "", None]).collect()
+    assert [r.book_title for r in out] == ["1984", 'Say "hi", world', "", None]
+    assert out[3].prediction is None and out[3].label_name is None
+    assert all(r.prediction in (0.0, 1.0) for r in out[:3])
