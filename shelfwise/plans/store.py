@@ -8,6 +8,7 @@ memory for the rest of the session.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
@@ -17,6 +18,13 @@ from shelfwise.plans.common import output_dir
 from shelfwise.sources.models import load_model, save_model
 
 _LOADED: dict[str, PipelineModel] = {}
+_LOCKS: dict[str, threading.RLock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lock(path: str) -> threading.RLock:
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(path, threading.RLock())
 
 
 def saved_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -26,21 +34,27 @@ def saved_path(spark: SparkSession, data_dir: str, name: str) -> str:
 def put(spark: SparkSession, data_dir: str, name: str, model: PipelineModel) -> PipelineModel:
     """Save ``model`` (overwriting) and return the copy loaded back from disk."""
     path = saved_path(spark, data_dir, name)
-    save_model(model, path)
-    loaded = load_model(path)
-    _LOADED[path] = loaded
+    with _lock(path):
+        save_model(model, path)
+        loaded = load_model(path)
+        _LOADED[path] = loaded
     return loaded
 
 
 def get(spark: SparkSession, data_dir: str, name: str, build: Callable[[], PipelineModel]) -> PipelineModel:
-    """The saved model ``name``; ``build`` fits and saves it when it is not there yet."""
+    """The saved model ``name``; ``build`` fits and saves it when it is not there yet.
+
+    Jobs asking for the same model at once wait for one fit instead of each
+    fitting and overwriting it.
+    """
     path = saved_path(spark, data_dir, name)
-    if path in _LOADED:
-        return _LOADED[path]
-    try:
-        model = load_model(path)
-    except Exception:
-        build()
-        model = load_model(path)
-    _LOADED[path] = model
-    return model
+    with _lock(path):
+        if path in _LOADED:
+            return _LOADED[path]
+        try:
+            model = load_model(path)
+        except Exception:
+            build()
+            model = load_model(path)
+        _LOADED[path] = model
+        return model
