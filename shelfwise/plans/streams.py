@@ -10,6 +10,9 @@ from shelfwise.sources.tables import read_table, table_path
 from shelfwise.streaming.counts import count_request_stream
 from shelfwise.streaming.scoring import score_request_stream
 
+# Files read per micro-batch, so catching up on a large backlog runs in bounded batches.
+FILES_PER_TRIGGER = 1000
+
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct request scored once by the model it names (forest or boosted trees)."""
@@ -17,6 +20,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_request_stream(
         spark, table_path(data_dir, "title_requests"), schema, saved_model(spark, data_dir, FOREST),
         saved_model(spark, data_dir, BOOSTED), output_dir(spark, data_dir, "request_scores"),
+        files_per_trigger=FILES_PER_TRIGGER,
     )
 
 
@@ -24,7 +28,7 @@ def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time requests per UTC hour and model kind; late rows go to a side table."""
     schema = read_table(spark, data_dir, "title_requests").schema
     return count_request_stream(spark, table_path(data_dir, "title_requests"), schema,
-                                output_dir(spark, data_dir, "request_counts"))
+                                output_dir(spark, data_dir, "request_counts"), files_per_trigger=FILES_PER_TRIGGER)
 
 
 STREAM_REQUEST_COUNTS_SQL = """
