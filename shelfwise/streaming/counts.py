@@ -1,12 +1,11 @@
 """Hourly request counts per model kind from the request stream, with late rows set aside.
 
 A row is late when its client time is missing or more than two hours before
-arrival; late rows go to a side table through their own file-sink query.
-On-time rows are de-duplicated by ``request_id`` with state kept for the
-retry window (watermark on arrival time), then counted per UTC hour of the
-client time and kind. The counts are a small complete-mode aggregate (hours
-times kinds) rewritten to the results table after every micro-batch. Both
-queries keep checkpoints, so a restart neither loses nor double-counts rows.
+arrival. On-time and late rows each go to a table of their own through a
+file-sink query; both keep checkpoints, so a restart neither loses nor repeats
+a row. Requests are then counted from the on-time table as a whole: files may
+come in any order and in any number of batches, and a request still counts
+once, by its earliest on-time row.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from shelfwise.functions.values import normalized_kind, utc_hour
 from shelfwise.streaming.sources import file_stream
@@ -32,39 +30,27 @@ def kind_bucket(c: str = "model_kind") -> Column:
 
 
 def count_request_stream(spark: SparkSession, source: str, schema: StructType, out_dir: str,
-                         retry_window: str = "30 minutes", files_per_trigger: int | None = None) -> DataFrame:
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Run both queries over ``source`` until caught up; returns the hourly counts."""
-    counts_path, late_path = f"{out_dir}/counts", f"{out_dir}/late"
     stream = file_stream(spark, source, schema, files_per_trigger)
     late = is_late(F.col("requested_at"), F.col("received_at"))
-
-    late_query = (
-        stream.filter(late).writeStream.format("parquet").option("path", late_path)
-        .option("checkpointLocation", f"{out_dir}/checkpoint_late").trigger(availableNow=True).start()
+    queries = [
+        rows.writeStream.format("parquet").option("path", f"{out_dir}/{name}")
+        .option("checkpointLocation", f"{out_dir}/checkpoint_{name}").trigger(availableNow=True).start()
+        for name, rows in (("late", stream.filter(late)), ("on_time", stream.filter(~late)))
+    ]
+    for query in queries:
+        query.awaitTermination()
+    on_time = spark.read.schema(schema).parquet(f"{out_dir}/on_time")
+    earliest = on_time.groupBy("request_id").agg(
+        F.min(F.struct("received_at", "requested_at", "model_kind")).alias("first")
     )
-
-    on_time = (
-        stream.filter(~late)
-        .withWatermark("received_at", retry_window)
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .groupBy(utc_hour(F.col("requested_at")).alias("window_start"), kind_bucket().alias("kind"))
+    return (
+        earliest.select("first.*")
+        .groupBy(utc_hour("requested_at").alias("window_start"), kind_bucket().alias("kind"))
         .agg(F.count(F.lit(1)).alias("requests"))
     )
 
-    def replace_counts(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_path)
-
-    counts_query = (
-        on_time.writeStream.outputMode("complete").foreachBatch(replace_counts)
-        .option("checkpointLocation", f"{out_dir}/checkpoint_counts").trigger(availableNow=True).start()
-    )
-    late_query.awaitTermination()
-    counts_query.awaitTermination()
-    try:
-        return spark.read.parquet(counts_path)
-    except AnalysisException:
-        return spark.createDataFrame([], "window_start timestamp, kind string, requests long")
-
 
 def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/late")

@@ -3,7 +3,7 @@
 Each micro-batch is handled in ``foreachBatch``:
 
 1. within the batch, keep one row per ``request_id``: its first arrival;
-2. drop ids already in the results table. The results table is partitioned
+2. drop ids already in the results table with an arrival no later than this one. The results table is partitioned
    by UTC day of first arrival and retries come within a short window, so
    only the partitions from the batch's first day minus that window are read;
 3. route each request to the forest or the boosted model it names, score it
@@ -11,7 +11,9 @@ Each micro-batch is handled in ``foreachBatch``:
 
 Step 2 makes every batch idempotent: a batch replayed after a failure finds
 its rows already stored and appends nothing, so the results table holds each
-request exactly once. The stream's checkpoint records which files were read.
+request's earliest arrival once. A file read out of order can add an earlier
+arrival of a stored request; readers of the table take the earliest one per
+request. The stream's checkpoint records which files were read.
 """
 
 from __future__ import annotations
@@ -52,13 +54,15 @@ def route_and_score(rows: DataFrame, forest: PipelineModel, boosted: PipelineMod
     return scored.withColumn("model", model).withColumn("prediction", pred).withColumn("label_name", label_name(F.col("prediction")))
 
 
-def _stored_ids(spark: SparkSession, results: str, since: dt.datetime) -> DataFrame | None:
+def _stored_arrivals(spark: SparkSession, results: str, since: dt.datetime) -> DataFrame | None:
     try:
         stored = spark.read.parquet(results)
     except AnalysisException:
         return None
     day = (since - dt.timedelta(days=1)).date()
-    return stored.filter((F.col("day") >= F.lit(day)) & (F.col("received_at") >= F.lit(since))).select("request_id")
+    return stored.filter((F.col("day") >= F.lit(day)) & (F.col("received_at") >= F.lit(since))).groupBy("request_id").agg(
+        F.min("received_at").alias("stored_at")
+    )
 
 
 def score_request_stream(spark: SparkSession, source: str, schema: StructType, forest: PipelineModel,
@@ -74,9 +78,9 @@ def score_request_stream(spark: SparkSession, source: str, schema: StructType, f
             if first_seen is None:
                 return
             new = first_arrivals(batch).withColumnRenamed("first_received_at", "received_at")
-            stored = _stored_ids(spark, results, first_seen - retry_window)
+            stored = _stored_arrivals(spark, results, first_seen - retry_window)
             if stored is not None:
-                new = new.join(stored, "request_id", "left_anti")
+                new = new.join(stored, "request_id", "left").filter("stored_at is null or received_at < stored_at")
             scored = route_and_score(new, forest, boosted).select(*RESULT_COLUMNS)
             scored.withColumn("day", utc_day("received_at")).write.mode("append").partitionBy("day").parquet(results)
         finally:
@@ -91,6 +95,7 @@ def score_request_stream(spark: SparkSession, source: str, schema: StructType, f
     )
     query.awaitTermination()
     try:
-        return spark.read.parquet(results).select(*RESULT_COLUMNS)
+        earliest = F.min_by(F.struct(*RESULT_COLUMNS), F.col("received_at")).alias("first")
+        return spark.read.parquet(results).groupBy("request_id").agg(earliest).select("first.*")
     except AnalysisException:
         return spark.createDataFrame([], "request_id long, received_at timestamp, model string, prediction double, label_name string")

@@ -6,6 +6,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators.requests import first_arrivals
@@ -46,6 +47,30 @@ def test_scoring_restart_equals_batch(spark, sf001):
     assert got.count() == requests.select("request_id").distinct().count()
 
 
+def _shuffled_source(spark, data_dir):
+    """The request table as six files in no order of arrival."""
+    requests = spark.read.parquet(f"{data_dir}/title_requests.parquet")
+    source = os.path.join(tempfile.mkdtemp(prefix="stream-src-"), "requests")
+    requests.repartition(6, F.xxhash64("request_id", "received_at")).write.parquet(source)
+    return requests, source
+
+
+@pytest.mark.parametrize("files", [1, 2, 1000])
+def test_counts_do_not_depend_on_batches(spark, sf001, files):
+    requests, source = _shuffled_source(spark, sf001)
+    got = count_request_stream(spark, source, requests.schema, tempfile.mkdtemp(prefix="stream-out-"), files)
+    assert rows_of(got) == sql_rows(sf001, STREAM_REQUEST_COUNTS_SQL)
+
+
+def test_scores_keep_the_first_arrival_of_shuffled_files(spark, sf001):
+    requests, source = _shuffled_source(spark, sf001)
+    forest, boosted = saved_model(spark, sf001, FOREST), saved_model(spark, sf001, BOOSTED)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    got = score_request_stream(spark, source, requests.schema, forest, boosted, out, files_per_trigger=1)
+    first = requests.groupBy("request_id").agg(F.min("received_at"))
+    assert Counter(got.select("request_id", "received_at").collect()) == Counter(first.collect())
+
+
 def test_counts_restart_equals_sql(spark, sf001):
     schema, root, first, second = _split_source(spark, sf001)
     source = os.path.join(root, "requests")
