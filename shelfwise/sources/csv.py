@@ -11,7 +11,7 @@ cannot be split, so the writer keeps one file per partition of the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -47,17 +47,29 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV files written by :func:`write_csv`; without a schema, types are inferred."""
+    """Read CSV files with a header; without a schema, types are inferred.
+
+    With a schema its columns are found by their names in the header, in any
+    order and among others; a missing one raises ``ValueError``.
+    """
     reader = spark.read.options(**READ_OPTIONS)
     if schema is None:
-        reader = reader.option("inferSchema", "true")
+        df = reader.option("inferSchema", "true").csv(path)
+        fields = df.schema.fields
     else:
-        reader = reader.schema(schema)
-    df = reader.csv(path)
+        df = reader.csv(path)
+        fields = (schema if isinstance(schema, StructType) else StructType.fromDDL(schema)).fields
+        missing = [f.name for f in fields if f.name not in df.columns]
+        if missing:
+            raise ValueError(f"{path} has no column {', '.join(missing)}")
+
+    def value(name: str) -> Column:
+        return F.col(f"`{name}`")
+
     return df.select(
         *[
-            F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, StringType) else F.col(f.name)
-            for f in df.schema.fields
+            F.when(value(f.name) == EMPTY_MARKER, F.lit("")).otherwise(value(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType) else value(f.name).cast(f.dataType).alias(f.name)
+            for f in fields
         ]
     )

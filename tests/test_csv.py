@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+import pytest
+
 from shelfwise.sources.csv import read_csv, write_csv
 
 SCHEMA = "id long, t string, n string"
@@ -23,3 +25,12 @@ def test_round_trip_is_exact(spark):
     write_csv(df, path)
     back = read_csv(spark, path, df.schema)
     assert Counter(back.collect()) == Counter(df.collect())
+
+
+def test_columns_are_found_by_name(spark):
+    path = tempfile.mkdtemp(prefix="csv-") + "/books.csv"
+    with open(path, "w") as file:
+        file.write("n,extra,t,id\n7,x,A title,1\n")
+    assert read_csv(spark, path, SCHEMA).collect() == [(1, "A title", "7")]
+    with pytest.raises(ValueError, match="missing_one"):
+        read_csv(spark, path, "id long, missing_one string")
