@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfwise.functions.values import trimmed
+
 # A token is a maximal run of ASCII letters, digits and underscore in the
 # lower-cased text (the same tokens as splitting on the regex \W).
 WORD_PATTERN = "[a-z0-9_]+"
@@ -22,6 +24,5 @@ def tokens_sql(text_col: str) -> str:
 
 
 def title_key(text: Column | str) -> Column:
-    """A title trimmed of spaces at both ends and lower-cased; inner spaces are kept."""
-    t = F.col(text) if isinstance(text, str) else text
-    return F.lower(F.trim(t))
+    """A title trimmed of white space at both ends and lower-cased; inner spaces are kept."""
+    return F.lower(trimmed(text))

@@ -17,21 +17,30 @@ POSITIVE_NAME = "Should Read"
 NEGATIVE_NAME = "Shouldn't Read"
 
 
+# ASCII and Unicode white space at the ends of raw text.
+WHITE_SPACE = " \t\n\x0b\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def trimmed(c: Column | str) -> Column:
+    """Text without white space at either end."""
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(WHITE_SPACE))
+
+
 def parse_number(c: Column | str) -> Column:
-    """Text trimmed of spaces and read as a double; anything that is not a decimal number is null."""
-    t = F.trim(F.col(c) if isinstance(c, str) else c)
+    """Text trimmed of white space and read as a double; anything that is not a decimal number is null."""
+    t = trimmed(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def parse_integer(c: Column | str) -> Column:
-    """Text trimmed of spaces and read as an int; anything else (or out of int range) is null."""
-    t = F.trim(F.col(c) if isinstance(c, str) else c)
+    """Text trimmed of white space and read as an int; anything else (or out of int range) is null."""
+    t = trimmed(c)
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 
 def normalized_kind(c: Column | str) -> Column:
     """A model kind trimmed and lower-cased."""
-    return F.lower(F.trim(F.col(c) if isinstance(c, str) else c))
+    return F.lower(trimmed(c))
 
 
 def label_name(prediction: Column | str, positive: str = POSITIVE_NAME, negative: str = NEGATIVE_NAME) -> Column:

@@ -20,10 +20,6 @@ FILTERED = "filtered"
 FEATURES = "features"
 DEFAULT_MIN_DF = 100
 DEFAULT_VOCAB_SIZE = 10_000
-# Largest stop-word list accepted into a saved pipeline stage.
-MAX_STOP_WORDS = 100_000
-
-VECTOR_JSON_SCHEMA = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
 
 
 def marked_tokens(tokens: Column) -> Column:
@@ -74,14 +70,21 @@ def vocabulary_terms(vocab: DataFrame) -> list[str]:
     return [r.term for r in vocab.orderBy("term_index").select("term").collect()]
 
 
+# Stands for an empty vocabulary, which Spark ML refuses; no token is empty, so it counts nothing.
+NO_TERM = ""
+
+
+def model_terms(feature_stages: PipelineModel) -> list[str]:
+    """The vocabulary of fitted feature stages, in index order."""
+    return [term for term in feature_stages.stages[-1].vocabulary if term != NO_TERM]
+
+
 def tokenizer(text_col: str, output_col: str = WORDS) -> SQLTransformer:
     """A pipeline stage adding the title tokens; null text gives an empty list."""
     return SQLTransformer(statement=f"SELECT *, {tokens_sql(text_col)} AS `{output_col}` FROM __THIS__")
 
 
 def stop_word_remover(words: list[str], input_col: str = WORDS, output_col: str = FILTERED) -> StopWordsRemover:
-    if len(words) > MAX_STOP_WORDS:
-        raise ValueError(f"stop-word list of {len(words)} words is larger than {MAX_STOP_WORDS}")
     return StopWordsRemover(inputCol=input_col, outputCol=output_col, stopWords=list(words), caseSensitive=False)
 
 
@@ -89,20 +92,19 @@ def feature_model(text_col: str, terms: list[str], stop_words: list[str] | None
                   binary: bool = False) -> PipelineModel:
     """Tokenizer (+ optional stop-word removal) and word counts over ``terms`` as one model.
 
-    ``binary`` gives term presence (0 or 1) instead of counts.
+    ``binary`` gives term presence (0 or 1) instead of counts. Without terms
+    every vector is empty.
     """
-    if not terms:
-        raise ValueError("the vocabulary is empty: no term reaches the minimum row count")
     stages = [tokenizer(text_col)]
     counted = WORDS
     if stop_words is not None:
         stages.append(stop_word_remover(stop_words))
         counted = FILTERED
-    stages.append(CountVectorizerModel.from_vocabulary(terms, inputCol=counted, outputCol=FEATURES, binary=binary))
+    stages.append(CountVectorizerModel.from_vocabulary(terms or [NO_TERM], inputCol=counted, outputCol=FEATURES, binary=binary))
     return PipelineModel(stages)
 
 
 def vector_entries(features: Column | str = FEATURES) -> Column:
     """The ``indices`` and ``values`` of an ML vector column as a native struct."""
     f = F.col(features) if isinstance(features, str) else features
-    return F.from_json(F.to_json(F.struct(f.alias("v"))), VECTOR_JSON_SCHEMA)["v"]
+    return F.unwrap_udt(f)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import LABEL
-from shelfwise.operators.features import FEATURES
+from shelfwise.operators.features import FEATURES, model_terms
 from shelfwise.operators.partitioning import cached_for_training
 from shelfwise.session import ensure_checkpoint_dir
 from shelfwise.sources.models import saved_tree_nodes, saved_tree_weights, stage_path
@@ -72,8 +72,10 @@ def fit(feature_stages: PipelineModel, estimator, rows: DataFrame, collapse: boo
 
     The training rows are cached for the duration of the fit, because tree
     training reads them several times (metadata, split candidates, binning),
-    and partitioned to the cluster's task slots; they are released afterwards.
+    and partitioned by their number; they are released afterwards.
     """
+    if not model_terms(feature_stages):
+        raise ValueError("the vocabulary is empty: no term reaches the minimum row count")
     label, features = estimator.getLabelCol(), estimator.getFeaturesCol()
     ensure_checkpoint_dir(rows.sparkSession)
     if collapse is None:

@@ -1,52 +1,39 @@
-"""Data placement: partitioning of cached training rows and broadcasting of small sides."""
+"""Data placement: partitioning of cached training rows."""
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+# Rows of a training partition; small inputs are spread thinner, over up to SPREAD partitions.
+ROWS_PER_PARTITION = 25_000
+SPREAD = 8
 # Fewest rows worth a task of their own in a training pass.
 MIN_ROWS_PER_TASK = 1_000
 
 
-def slots(df: DataFrame) -> int:
-    """How many tasks the cluster runs at once."""
-    return df.sparkSession.sparkContext.defaultParallelism
+def training_partitions(rows: int) -> int:
+    """How many partitions ``rows`` training rows get, whatever the cluster."""
+    return max(1, rows // ROWS_PER_PARTITION, min(SPREAD, rows // MIN_ROWS_PER_TASK))
 
 
 def cached_for_training(df: DataFrame) -> DataFrame:
-    """``df`` cached with one partition per task slot, but no partition under ``MIN_ROWS_PER_TASK`` rows.
+    """``df`` cached in partitions sized by its row count alone.
 
     Tree training makes many passes over its cached rows, one task per
     partition, and merges a per-task array of split statistics after each
-    pass. Fewer partitions than slots leave cores idle (a table stored as one
-    file would train on one core); more add task waves and merges, and tiny
-    partitions on a large cluster are mostly scheduling. The row count comes
-    from materializing the cache, so the rows are computed once; they are
-    repartitioned (from the cache) only when the count calls for it.
+    pass. A table stored as one file would train on one core, and very small
+    partitions are mostly scheduling. The size doesn't depend on how many cores
+    the cluster has just now, so neither do memory per task and the forest's
+    bootstrap. The row count comes from materializing the cache, so the rows are
+    computed once; they are repartitioned (from the cache) only when the count
+    calls for it.
     """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = cached.count()
-    target = max(1, min(slots(df), rows // MIN_ROWS_PER_TASK))
+    target = training_partitions(cached.count())
     if cached.rdd.getNumPartitions() == target:
         return cached
     spread = cached.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
     spread.count()
     cached.unpersist()
     return spread
-
-
-# Largest side table, in rows, that is broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its row count (checked here) is at most ``max_rows``.
-
-    A broadcast join sends the small side to every task, so a hot key on the
-    large side (a word in a third of all titles) stays in the tasks that read
-    it. Above the limit the join is left to the planner, whose adaptive
-    execution splits skewed partitions of a sort-merge join.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -53,7 +53,9 @@ def get(spark: SparkSession, data_dir: str, name: str, build: Callable[[], Pipel
             return _LOADED[path]
         try:
             model = load_model(path)
-        except Exception:
+        except Exception as error:
+            if not any(sign in str(error) for sign in ("PATH_NOT_FOUND", "does not exist")):
+                raise
             build()
             model = load_model(path)
         _LOADED[path] = model

@@ -12,13 +12,12 @@ from shelfwise.operators.cleaning import (
     INDEX, LABEL, TITLE, cast_numbers, drop_columns, drop_nulls, keep_classes, rejection_reason,
 )
 from shelfwise.operators.features import (
-    DEFAULT_MIN_DF, DEFAULT_VOCAB_SIZE, FEATURES, WORDS, feature_model, rank_terms, term_stats,
+    DEFAULT_MIN_DF, DEFAULT_VOCAB_SIZE, FEATURES, WORDS, feature_model, model_terms, rank_terms, term_stats,
     vector_entries, vocabulary, vocabulary_terms,
 )
 from shelfwise.plans import store
 from shelfwise.plans.common import clean_sql, clean_table, output_dir, tokens_sql
 from shelfwise.operators.cleaning import sample_rows
-from shelfwise.operators.partitioning import broadcast_if_small
 from shelfwise.plans.corpus import INDEX_COLUMNS
 from shelfwise.sources.csv import write_csv
 from shelfwise.sources.models import load_model, save_model
@@ -57,13 +56,9 @@ FROM (SELECT row_index, {tokens_sql('book_title')} AS toks FROM book_ratings WHE
 
 
 def stop_list(spark: SparkSession, data_dir: str, list_name: str = "english") -> DataFrame:
-    """Distinct lower-cased words of one stop-word list, as a one-column table ``word``.
-
-    Broadcast when its size is within the broadcast limit, so joining it to
-    the token stream never shuffles tokens by word.
-    """
+    """Distinct lower-cased words of one stop-word list, as a one-column table ``word``."""
     words = read_table(spark, data_dir, "stop_words").filter(F.col("list_name") == list_name)
-    return broadcast_if_small(words.select(F.lower(F.col("word")).alias("word")).distinct())
+    return words.select(F.lower(F.col("word")).alias("word")).distinct()
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +126,7 @@ def feature_stages(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 def saved_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary of the saved feature stages as ``term_index, term`` (at most 10,000 rows)."""
-    terms = feature_stages(spark, data_dir).stages[-1].vocabulary
+    terms = model_terms(feature_stages(spark, data_dir))
     return spark.createDataFrame(list(enumerate(terms)), "term_index int, term string")
 
 
@@ -322,7 +317,7 @@ FROM t JOIN v ON t.term = v.term GROUP BY rid, row_index, v.term_index
 def normalize_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop-word lists as distinct trimmed, lower-cased, non-empty words per list."""
     words = read_table(spark, data_dir, "stop_words")
-    norm = words.select("list_name", F.lower(F.trim(F.col("word"))).alias("word"))
+    norm = words.select("list_name", F.lower(trimmed("word")).alias("word"))
     return norm.filter(F.col("word") != "").distinct()
 
 

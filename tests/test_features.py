@@ -81,11 +81,16 @@ def test_vocabulary_terms_in_index_order(spark):
     assert vocabulary_terms(vocab) == ["blue", "the", "dull", "garden"]
 
 
-def test_empty_vocabulary_is_rejected(spark):
+def test_empty_vocabulary_counts_nothing_and_trains_nothing(spark):
     import pytest
 
-    with pytest.raises(ValueError):
-        feature_model("book_title", [])
+    from shelfwise.operators.models import fit, forest
+
+    rows = spark.createDataFrame([("a b", 1.0), (None, 0.0)], "book_title string, should_read double")
+    stages = feature_model("book_title", [])
+    assert [list(r.features.indices) for r in stages.transform(rows).collect()] == [[], []]
+    with pytest.raises(ValueError, match="vocabulary is empty"):
+        fit(stages, forest(), rows)
 
 
 def test_class_counts_agree_with_brute_force(spark):

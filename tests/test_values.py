@@ -10,7 +10,7 @@ from shelfwise.functions.values import label_name, parse_integer, parse_number,
 
 
 def test_parse_number_examples(spark):
-    texts = [" 7 ", "7.0", "1.0", "-1", "", "n/a", "yes", None, "NaN", ".5", "1e2", "7 7"]
+    texts = ["\t7\u00a0\n", "7.0", "1.0", "-1", "", "n/a", "yes", None, "NaN", ".5", "1e2", "7 7"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_number("t")).collect()]
     assert got == [7.0, 7.0, 1.0, -1.0, None, None, None, None, None, 0.5, 100.0, None]
