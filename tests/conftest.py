@@ -18,7 +18,7 @@ def data_root() -> str:
 def spark():
     session = local_session(cores=8, shuffle_partitions=8, driver_memory="8g")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shelfwise-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
