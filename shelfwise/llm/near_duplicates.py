@@ -108,7 +108,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     )
     keep = saved(found.where("kept").select(F.col("doc_id").alias("near_duplicate_key")).distinct())
     return (
-        keyed.join(keep, "near_duplicate_key", "left_semi")
+        keyed.join(keep.hint("merge"), "near_duplicate_key", "left_semi")
         .dropDuplicates(["near_duplicate_key"])
         .drop("near_duplicate_key")
     )
@@ -284,6 +284,7 @@ def _true_links(docs: DataFrame, nodes: DataFrame, groups: DataFrame, width: int
         .withColumnRenamed("doc_id", "source_id")
     )
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    texts = keyed.join(wanted, "text_key").where(F.col("doc_id").eqNullSafe(F.col("source_id")))
+    # The documents in loose groups grow with the corpus, so both sides are dealt by key at every size.
+    texts = keyed.join(wanted.hint("merge"), "text_key").where(F.col("doc_id").eqNullSafe(F.col("source_id")))
     full = saved(texts.select("node", "group", "text").mapInPandas(sets, "node binary, group binary, elements binary").dropDuplicates(["node"]))
     return _per_cell(_in_cells(full, "group", SET_BLOCK), "elements", forest)
