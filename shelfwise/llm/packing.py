@@ -18,6 +18,8 @@ from shelfwise.llm.tables import saved
 
 # Ranks within a length are counted in this many parts.
 RANK_PARTS = 64
+# Pieces that leave a task together, so that it holds few ids at a time.
+PIECES_AT_ONCE = 500
 # How byte-level vocabularies cut text before merging bytes.
 SPLIT_PATTERN = (
     r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
@@ -62,24 +64,29 @@ def token_pieces(
     """
     ship_by_value(__name__)
 
-    piece = "struct<start: bigint, length: bigint, doc_tokens: bigint, ids: binary>"
+    columns = ["doc_id", "start", "length", "doc_tokens", "ids"]
 
-    @F.pandas_udf(f"array<{piece}>")
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = byte_level_encoder(tokenizer_file)
-        for texts in batches:
-            found = []
-            for text in texts:
+        for batch in batches:
+            rows: list[tuple] = []
+            for key, text in zip(batch["doc_id"], batch["text"]):
                 ids = np.append(encode(text or ""), end_id).astype("<u4")
-                found.append(
-                    [
-                        (at, min(length, len(ids) - at), len(ids), ids[at : at + length].tobytes())
-                        for at in range(0, len(ids), length)
-                    ]
-                )
-            yield pd.Series(found)
-
-    return docs.select("doc_id", F.explode(pieces("text")).alias("piece")).select("doc_id", "piece.*")
+                rows += [
+                    (key, at, min(length, len(ids) - at), len(ids), ids[at : at + length].tobytes())
+                    for at in range(0, len(ids), length)
+                ]
+                if len(rows) >= PIECES_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=columns)
+
+    # Ids travel as text, because pandas would turn a column with nulls into floating point.
+    pieces = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        run, "doc_id string, start long, length long, doc_tokens long, ids binary"
+    )
+    return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def packing_patterns(histogram: dict[int, int], length: int) -> dict[tuple[int, ...], int]:
