@@ -68,12 +68,14 @@ def mix_sources(docs: DataFrame, seed: int = 17, share: float = 1.5, max_repeat:
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, share, max_repeat).withColumnRenamed("source", "mixed_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    # Drawn before the join, so that a text no one asks for isn't carried through it.
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", F.xxhash64("text")), 11) / float(1 << 53)
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+    copies = F.floor(rate) + (F.col("mixing_draw") < rate - F.floor(rate)).cast("long")
     return (
-        sized.join(targets, F.col("source").eqNullSafe(F.col("mixed_source")), "left")
+        sized.withColumn("mixing_draw", draw)
+        .join(targets, F.col("source").eqNullSafe(F.col("mixed_source")), "left")
         .withColumn("copies", copies)
-        .drop("mixed_source")
+        .drop("mixed_source", "mixing_draw")
     )
 
 
