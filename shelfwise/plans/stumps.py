@@ -114,6 +114,8 @@ def gbt_stump_pair(spark: SparkSession, data_dir: str, step_size: float = 0.1) -
     per_term, totals = cell_counts(F.when(F.col("_y") > 0, 0).otherwise(1), 2)
     tree0 = _variance_split(per_term, totals, [1.0, -1.0], 0, 1.0)
     first = tree0.collect()
+    # One row at most, kept so that the result doesn't compute the tree again.
+    tree0 = spark.createDataFrame(first, tree0.schema)
     if not first:
         return tree0
     t0 = first[0]

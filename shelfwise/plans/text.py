@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shelfwise.functions.text import tokens
+from shelfwise.functions.values import trimmed, utc_day
 from shelfwise.operators.cleaning import (
     INDEX, LABEL, TITLE, cast_numbers, drop_columns, drop_nulls, keep_classes, rejection_reason,
 )
@@ -15,6 +16,7 @@ from shelfwise.operators.features import (
     DEFAULT_MIN_DF, DEFAULT_VOCAB_SIZE, FEATURES, WORDS, feature_model, model_terms, rank_terms, term_stats,
     vector_entries, vocabulary, vocabulary_terms,
 )
+from shelfwise.operators.requests import first_arrivals
 from shelfwise.plans import store
 from shelfwise.plans.common import clean_sql, clean_table, output_dir, tokens_sql
 from shelfwise.operators.cleaning import sample_rows
@@ -251,34 +253,77 @@ def approx_term_frequency(spark: SparkSession, data_dir: str, share: float = 0.0
 
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct tokens of clean rows and distinct non-null titles of all rows, in one scan."""
+    """Estimated distinct tokens of clean rows and distinct non-null titles of all rows, in one scan.
+
+    A title goes along with its tokens as a 64-bit hash, so a long one isn't copied for each of them.
+    """
     raw = read_table(spark, data_dir, "book_ratings")
     clean_flag = F.col("reason") == "clean"
-    tagged = raw.select(TITLE, rejection_reason().alias("reason"))
-    exploded = tagged.select(TITLE, F.explode_outer(F.when(clean_flag, tokens(F.col(TITLE)))).alias("_tok"))
+    title_hash = F.when(F.col(TITLE).isNotNull(), F.xxhash64(TITLE))
+    tagged = raw.select(TITLE, title_hash.alias("_title"), rejection_reason().alias("reason"))
+    exploded = tagged.select("_title", F.explode_outer(F.when(clean_flag, tokens(F.col(TITLE)))).alias("_tok"))
     return exploded.agg(
         F.approx_count_distinct("_tok", rsd).alias("distinct_terms"),
-        F.approx_count_distinct(TITLE, rsd).alias("distinct_titles"),
+        F.approx_count_distinct("_title", rsd).alias("distinct_titles"),
+    )
+
+
+def _unknown_share() -> Column:
+    share = F.try_divide(F.col("unknown_tokens").cast("double"), F.col("tokens").cast("double"))
+    return F.coalesce(share, F.lit(0.0))
+
+
+def _known_tokens() -> Column:
+    """How many tokens of a row with :func:`entries` are in the vocabulary."""
+    return F.aggregate(F.col("_e.values"), F.lit(0.0), lambda a, v: a + v).cast("bigint")
+
+
+def request_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of first arrival, how much of the requested titles' text the saved vocabulary doesn't know.
+
+    A rising share says that the vocabulary, and the models on it, should be
+    fitted anew. Retries and replays count once; requests without a title don't.
+    """
+    requests = first_arrivals(read_table(spark, data_dir, "title_requests").select("request_id", "received_at", TITLE))
+    vectors = entries(feature_stages(spark, data_dir).transform(requests.filter(F.col(TITLE).isNotNull())))
+    per_request = vectors.select(
+        utc_day("first_received_at").alias("day"), F.size(WORDS).alias("_n"), _known_tokens().alias("_k")
     )
+    daily = per_request.groupBy("day").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("_n").alias("tokens"),
+        F.sum(F.col("_n") - F.col("_k")).alias("unknown_tokens"),
+    )
+    return daily.withColumn("unknown_share", _unknown_share())
+
+
+REQUEST_VOCABULARY_DRIFT_SQL = f"""
+WITH {_vocab_cte()},
+a AS (SELECT request_id, min(received_at) AS received_at, arg_min({{'title': book_title}}, received_at) AS r
+      FROM title_requests GROUP BY request_id),
+f AS (SELECT request_id, CAST(received_at AS DATE) AS day, {tokens_sql('r.title')} AS toks FROM a WHERE r.title IS NOT NULL),
+t AS (SELECT request_id, unnest(toks) AS term FROM f),
+k AS (SELECT t.request_id, count(*) AS n, count(v.term) AS known FROM t LEFT JOIN v ON t.term = v.term GROUP BY t.request_id),
+d AS (SELECT day, count(*) AS requests, coalesce(sum(k.n), 0) AS tokens, coalesce(sum(k.n - k.known), 0) AS unknown_tokens
+      FROM f LEFT JOIN k ON f.request_id = k.request_id GROUP BY day)
+SELECT day, CAST(requests AS BIGINT) AS requests, CAST(tokens AS BIGINT) AS tokens,
+       CAST(unknown_tokens AS BIGINT) AS unknown_tokens, coalesce(unknown_tokens / nullif(tokens, 0), 0.0) AS unknown_share
+FROM d
+"""
 
 
 def request_unknown_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the requested titles' text falls outside the saved vocabulary."""
     requests = read_table(spark, data_dir, "title_requests").filter(F.col(TITLE).isNotNull())
     vectors = entries(feature_stages(spark, data_dir).transform(requests))
-    n_tok = F.size(WORDS)
-    known = F.aggregate(F.col("_e.values"), F.lit(0.0), lambda a, v: a + v).cast("bigint")
-    per_row = vectors.select(n_tok.alias("_n"), known.alias("_k"), F.size("_e.indices").alias("_d"))
+    per_row = vectors.select(F.size(WORDS).alias("_n"), _known_tokens().alias("_k"), F.size("_e.indices").alias("_d"))
     totals = per_row.agg(
         F.count(F.lit(1)).alias("requests"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("tokens"),
         F.coalesce(F.sum(F.col("_n") - F.col("_k")), F.lit(0)).cast("bigint").alias("unknown_tokens"),
         F.count_if(F.col("_d") == 0).alias("empty_vectors"),
     )
-    return totals.withColumn(
-        "unknown_share",
-        F.coalesce(F.try_divide(F.col("unknown_tokens").cast("double"), F.col("tokens").cast("double")), F.lit(0.0)),
-    )
+    return totals.withColumn("unknown_share", _unknown_share())
 
 
 REQUEST_UNKNOWN_TOKENS_SQL = f"""
