@@ -18,11 +18,11 @@ from shelfwise.functions.values import label_name, utc_day
 from shelfwise.operators import metrics as M
 from shelfwise.operators import models as ML
 from shelfwise.operators.cleaning import INDEX, LABEL, TITLE, clean
-from shelfwise.operators.features import feature_model, vocabulary, vocabulary_terms
+from shelfwise.operators.features import feature_model, model_terms, vocabulary, vocabulary_terms
 from shelfwise.operators.requests import first_arrivals
 from shelfwise.plans import store
 from shelfwise.plans.common import clean_table, output_dir
-from shelfwise.plans.text import feature_stages, saved_vocabulary, with_tokens
+from shelfwise.plans.text import feature_stages, with_tokens
 from shelfwise.sources.csv import read_csv
 from shelfwise.sources.models import load_model, save_model
 from shelfwise.sources.tables import read_table
@@ -32,21 +32,21 @@ BOOSTED = "boosted"
 KINDS = {"rf": FOREST, "gbt": BOOSTED}
 
 
-def estimator(kind: str):
-    """The stock settings of each model kind."""
+def estimator(kind: str, **settings):
+    """A model kind with its stock settings, or with those given instead."""
     if kind == FOREST:
-        return ML.forest(num_trees=5, max_depth=5, impurity="gini")
-    return ML.boosted(max_iter=5, max_depth=3, step_size=0.1)
+        return ML.forest(**{"num_trees": 5, "max_depth": 5, "impurity": "gini"} | settings)
+    return ML.boosted(**{"max_iter": 5, "max_depth": 3, "step_size": 0.1} | settings)
 
 
-def fit_model(spark: SparkSession, data_dir: str, kind: str) -> PipelineModel:
+def fit_model(spark: SparkSession, data_dir: str, kind: str, **settings) -> PipelineModel:
     """Fit ``kind`` on the clean corpus with the saved feature stages (not saved)."""
-    return ML.fit(feature_stages(spark, data_dir), estimator(kind), clean_table(spark, data_dir))
+    return ML.fit(feature_stages(spark, data_dir), estimator(kind, **settings), clean_table(spark, data_dir))
 
 
-def train_and_save(spark: SparkSession, data_dir: str, kind: str) -> PipelineModel:
+def train_and_save(spark: SparkSession, data_dir: str, kind: str, **settings) -> PipelineModel:
     """Fit ``kind`` and save it with its feature stages, overwriting; returns the saved copy."""
-    return store.put(spark, data_dir, kind, fit_model(spark, data_dir, kind))
+    return store.put(spark, data_dir, kind, fit_model(spark, data_dir, kind, **settings))
 
 
 def saved_model(spark: SparkSession, data_dir: str, kind: str) -> PipelineModel:
@@ -54,17 +54,24 @@ def saved_model(spark: SparkSession, data_dir: str, kind: str) -> PipelineModel:
 
 
 def nodes_of(spark: SparkSession, data_dir: str, kind: str, model: PipelineModel) -> DataFrame:
-    return ML.tree_nodes(spark, store.saved_path(spark, data_dir, kind), model, saved_vocabulary(spark, data_dir))
+    """The model's nodes, with terms from the vocabulary that it was trained on."""
+    terms = list(enumerate(model_terms(PipelineModel(model.stages[:-1]))))
+    vocab = spark.createDataFrame(terms, "term_index int, term string")
+    return ML.tree_nodes(spark, store.saved_path(spark, data_dir, kind), model, vocab)
 
 
-def rf_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def rf_train(spark: SparkSession, data_dir: str, num_trees: int = 5, max_depth: int = 5,
+             impurity: str = "gini") -> DataFrame:
     """Train and save the forest; one row per node of its trees."""
-    return nodes_of(spark, data_dir, FOREST, train_and_save(spark, data_dir, FOREST))
+    model = train_and_save(spark, data_dir, FOREST, num_trees=num_trees, max_depth=max_depth, impurity=impurity)
+    return nodes_of(spark, data_dir, FOREST, model)
 
 
-def gbt_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_train(spark: SparkSession, data_dir: str, max_iter: int = 5, max_depth: int = 3,
+              step_size: float = 0.1) -> DataFrame:
     """Train and save the boosted model; one row per node of its trees."""
-    return nodes_of(spark, data_dir, BOOSTED, train_and_save(spark, data_dir, BOOSTED))
+    model = train_and_save(spark, data_dir, BOOSTED, max_iter=max_iter, max_depth=max_depth, step_size=step_size)
+    return nodes_of(spark, data_dir, BOOSTED, model)
 
 
 def _tree_summary(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -132,6 +139,14 @@ def gbt_evaluate(spark: SparkSession, data_dir: str, test_csv: str | None = None
     return evaluation(spark, data_dir, BOOSTED, test_csv)
 
 
+def _models_of_one_vocabulary(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, PipelineModel]:
+    """The saved forest and boosted model, which can then score the same feature vectors."""
+    forest, boosted = saved_model(spark, data_dir, FOREST), saved_model(spark, data_dir, BOOSTED)
+    if forest.stages[-2].vocabulary != boosted.stages[-2].vocabulary:
+        raise ValueError("forest and boosted model were trained on different vocabularies")
+    return forest, boosted
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest and the boosted model evaluated on the same clean test rows, in one pass.
 
@@ -139,9 +154,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     once, each classifier adds its own prediction column, and one aggregation
     counts the confusion cells of both.
     """
-    forest, boosted = saved_model(spark, data_dir, FOREST), saved_model(spark, data_dir, BOOSTED)
-    if forest.stages[-2].vocabulary != boosted.stages[-2].vocabulary:
-        raise ValueError("forest and boosted model were trained on different vocabularies")
+    forest, boosted = _models_of_one_vocabulary(spark, data_dir)
     rows = PipelineModel(forest.stages[:-1]).transform(clean_table(spark, data_dir, "test_ratings"))
     return _compare(rows, [("rf", forest), ("gbt", boosted)], "model")
 
@@ -306,7 +319,7 @@ def calibration_bands(spark: SparkSession, data_dir: str, bands: int = CALIBRATI
     in every band. Both models score the featurized rows in one pass, and the
     bands are one grouped aggregation.
     """
-    forest, boosted = saved_model(spark, data_dir, FOREST), saved_model(spark, data_dir, BOOSTED)
+    forest, boosted = _models_of_one_vocabulary(spark, data_dir)
     rows = PipelineModel(forest.stages[:-1]).transform(clean_table(spark, data_dir, "test_ratings"))
     for name, model in (("rf", forest), ("gbt", boosted)):
         clf = ML.classifier_of(model).copy().setProbabilityCol(f"_prob_{name}")

@@ -9,8 +9,8 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from shelfwise.operators import models as ML
-from shelfwise.operators.features import feature_model
-from shelfwise.plans import stumps, training
+from shelfwise.operators.features import feature_model, model_terms
+from shelfwise.plans import store, stumps, text, training
 from shelfwise.plans.common import clean_table
 from shelfwise.plans.text import feature_stages
 
@@ -164,3 +164,20 @@ def test_held_out_comparison_matches_single_model_jobs(spark, sf001):
     assert rows["gbt"].tp + rows["gbt"].fn + rows["gbt"].tn + rows["gbt"].fp == boosted.test_rows
     assert (rows["gbt"].tn, rows["gbt"].fp, rows["gbt"].fn, rows["gbt"].tp) == (boosted.tn, boosted.fp, boosted.fn, boosted.tp)
     assert rows["rf"].tp + rows["rf"].fn == rows["gbt"].tp + rows["gbt"].fn
+
+
+def test_saved_trees_keep_the_terms_they_were_trained_on(spark, sf001):
+    before = {tuple(r) for r in training.tree_split_terms(spark, sf001).select("term_index", "term").collect()}
+    stages = text.feature_stages(spark, sf001)
+    reordered = feature_model("book_title", model_terms(stages)[::-1])
+    store.put(spark, sf001, text.FEATURE_STAGES, reordered)
+    try:
+        after = {tuple(r) for r in training.tree_split_terms(spark, sf001).select("term_index", "term").collect()}
+    finally:
+        store.put(spark, sf001, text.FEATURE_STAGES, stages)
+    assert before and after == before
+
+
+def test_training_takes_settings(spark, odd):
+    assert training.rf_train(spark, odd, num_trees=2, max_depth=2).select("tree_id").distinct().count() == 2
+    assert training.gbt_train(spark, odd, max_iter=3, max_depth=1).select("tree_id").distinct().count() == 3
