@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import bisect
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,14 +26,12 @@ SPLIT_PATTERN = (
 )
 
 
-def byte_level_encoder(tokenizer_file: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids under a byte-level BPE tokenizer file.
+def byte_level_encoding(tokenizer: Tokenizer) -> tiktoken.Encoding:
+    """The faster tiktoken encoding with the ids of a byte-level BPE tokenizer, for texts without added tokens.
 
-    The file's merges are numbered in the order of their ids, so the vocabulary
-    itself serves as merge ranks for the faster tiktoken; texts that hold one of
-    the file's added tokens are encoded by the tokenizer proper.
+    The tokenizer's merges are numbered in the order of their ids, so the
+    vocabulary itself serves as merge ranks.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_file)
     added = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -41,14 +39,7 @@ def byte_level_encoder(tokenizer_file: str) -> Callable[[str], np.ndarray]:
     ranks = {
         bytes(byte_of[c] for c in word): i for word, i in tokenizer.get_vocab().items() if word not in added
     }
-    fast = tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-    def encode(text: str) -> np.ndarray:
-        if any(token in text for token in added):
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        return np.array(fast.encode_ordinary(text), np.uint32)
-
-    return encode
+    return tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_pieces(
@@ -65,13 +56,22 @@ def token_pieces(
     ship_by_value(__name__)
 
     columns = ["doc_id", "start", "length", "doc_tokens", "ids"]
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    # Broadcast, so that a Python worker builds them once for all its tasks and needs no vocabulary file.
+    context = docs.sparkSession.sparkContext
+    fast, complete = context.broadcast(byte_level_encoding(tokenizer)), context.broadcast(tokenizer)
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in added):
+            return complete.value.encode(text, add_special_tokens=False).ids
+        return fast.value.encode_ordinary(text)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = byte_level_encoder(tokenizer_file)
         for batch in batches:
             rows: list[tuple] = []
             for key, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encode(text or ""), end_id).astype("<u4")
+                ids = np.array([*encode(text or ""), end_id], "<u4")
                 rows += [
                     (key, at, min(length, len(ids) - at), len(ids), ids[at : at + length].tobytes())
                     for at in range(0, len(ids), length)

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from shelfwise.llm.jobs import default_tokenizer
 from shelfwise.llm.mixing import mix_sources, repeat_copies, source_targets
-from shelfwise.llm.packing import byte_level_encoder, pack, packing_patterns, token_pieces
+from shelfwise.llm.packing import pack, packing_patterns, token_pieces
 
 
 def plain_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
@@ -103,5 +103,7 @@ def test_packed_sequences_hold_every_id_once(spark, odd_docs, no_docs):
 def test_ids_equal_the_tokenizer_files(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["it's  a\n\n test ", " x", "\t\ta\r\n b ", "a<|endoftext|> b", "ñandú 中文 ١٢ ²½", "\x1c \x85 　x"]
-    encode, whole = byte_level_encoder(path), Tokenizer.from_file(path)
-    assert [encode(t).tolist() for t in texts] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    whole = Tokenizer.from_file(path)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: np.frombuffer(row.ids, "<u4").tolist() for row in token_pieces(docs, path).collect()}
+    assert found == {i: [*whole.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
