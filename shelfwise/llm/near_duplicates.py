@@ -33,7 +33,7 @@ BANDS = SLOTS // BAND_ROWS
 SIGNATURE_BLOCK = 1024
 SET_BLOCK = 256
 # Elements signed at once.
-_CHUNK = 1 << 19
+_CHUNK = 1 << 16
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
