@@ -10,11 +10,11 @@ it is not saved yet.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import is_held_out
-from shelfwise.functions.values import label_name, utc_day
+from shelfwise.functions.values import label_name, normalized_kind, utc_day
 from shelfwise.operators import metrics as M
 from shelfwise.operators import models as ML
 from shelfwise.operators.cleaning import INDEX, LABEL, TITLE, clean
@@ -269,6 +269,42 @@ def prediction_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.withColumn("share", F.col("predicted_positive") / F.col("requests"))
 
 
+def served_accuracy_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of first arrival and model: how well it served the requests whose title has a known label.
+
+    A title's known label is the one that most of its clean test rows carry; a
+    draw gives none. Each model scores every labelled title once, and requests
+    are counted per title before they meet the scores, so a title that many
+    ask for costs one row a day.
+    """
+    lead = F.count_if(F.col(LABEL) == 1) - F.count_if(F.col(LABEL) == 0)
+    votes = clean_table(spark, data_dir, "test_ratings").groupBy(TITLE).agg(lead.alias("lead")).where("lead <> 0")
+    known = votes.select(TITLE, (F.col("lead") > 0).alias("positive"))
+    forest, boosted = (
+        saved_model(spark, data_dir, kind).transform(known).select(
+            TITLE, F.lit(name).alias("model"), "positive", (F.col("prediction") == 1).alias("predicted")
+        )
+        for name, kind in KINDS.items()
+    )
+    requests = read_table(spark, data_dir, "title_requests").select("request_id", "received_at", "model_kind", TITLE)
+    asked = first_arrivals(requests).groupBy(
+        utc_day(F.col("first_received_at")).alias("day"), normalized_kind("model_kind").alias("model"), TITLE
+    ).agg(F.count(F.lit(1)).alias("requests"))
+
+    def total(condition: str) -> Column:
+        return F.sum(F.when(F.expr(condition), F.col("requests")).otherwise(0))
+
+    daily = asked.join(forest.unionByName(boosted), ["model", TITLE]).groupBy("day", "model").agg(
+        F.sum("requests").alias("requests"),
+        total("positive").alias("positives"),
+        total("NOT positive AND NOT predicted").alias("tn"),
+        total("NOT positive AND predicted").alias("fp"),
+        total("positive AND NOT predicted").alias("fn"),
+        total("positive AND predicted").alias("tp"),
+    )
+    return M.with_rates(daily)
+
+
 HOLDOUT_MIN_DF = 5
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -86,6 +87,32 @@ def test_daily_share(spark, sf001):
     assert all(r.share == r.predicted_positive / r.requests for r in rows)
 
 
+def test_served_accuracy_counts_each_labelled_request_once(spark, odd):
+    votes, first = defaultdict(int), {}
+    for r in clean_table(spark, odd, "test_ratings").collect():
+        votes[r.book_title] += 1 if r.should_read == 1 else -1
+    for r in spark.read.parquet(f"{odd}/title_requests.parquet").orderBy("received_at").collect():
+        first.setdefault(r.request_id, r)
+    titles = [t for t, lead in votes.items() if lead]
+    predicted = {
+        (kind, r.book_title): int(r.prediction)
+        for kind, name in training.KINDS.items()
+        for r in training.predict_titles(spark, odd, titles, name).collect()
+    }
+    expected = Counter()
+    for r in first.values():
+        kind = (r.model_kind or "").strip().lower()
+        if votes.get(r.book_title) and kind in training.KINDS:
+            expected[kind, int(votes[r.book_title] > 0), predicted[kind, r.book_title]] += 1
+    rows = training.served_accuracy_by_day(spark, odd).collect()
+    found = Counter()
+    for r in rows:
+        assert r.tn + r.fp + r.fn + r.tp == r.requests and r.tp + r.fn == r.positives
+        found.update({(r.model, 0, 0): r.tn, (r.model, 0, 1): r.fp, (r.model, 1, 0): r.fn, (r.model, 1, 1): r.tp})
+    assert expected and +found == expected
+    assert len({(r.day, r.model) for r in rows}) == len(rows)
+
+
 def test_holdout_sides_are_stable(spark, sf01):
     sides = corpus.holdout_split(spark, sf01).join(
         clean_table(spark, sf01).select("row_index", "book_title"), "row_index"
