@@ -10,7 +10,7 @@ it is not saved yet.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import is_held_out
@@ -319,6 +319,16 @@ def _holdout(spark: SparkSession, data_dir: str, make_estimator) -> DataFrame:
     return sizes.crossJoin(metrics)
 
 
+def _held_out_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, PipelineModel]]:
+    """The held-out side of the corpus, and both models trained on the other side with one vocabulary."""
+    rows = clean_table(spark, data_dir).withColumn("_test", is_held_out(F.col(TITLE)))
+    train, test = rows.filter(~F.col("_test")), rows.filter(F.col("_test"))
+    stages = feature_model(TITLE, vocabulary_terms(vocabulary(with_tokens(train), min_df=HOLDOUT_MIN_DF)))
+    forest = ML.fit(stages, ML.forest(num_trees=5, max_depth=5, impurity="gini", seed=42), train)
+    boosted = ML.fit(stages, ML.boosted(max_iter=5, max_depth=3, step_size=0.1, seed=42), train)
+    return test, {"rf": forest, "gbt": boosted}
+
+
 def held_out_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest and the boosted model trained on the same title-hash training side and measured
     on the same held-out side, with one vocabulary and one scoring pass.
@@ -326,12 +336,52 @@ def held_out_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike the test file, the held-out side shares no title with the training
     rows, so the comparison is not flattered by memorised titles.
     """
-    rows = clean_table(spark, data_dir).withColumn("_test", is_held_out(F.col(TITLE)))
-    train, test = rows.filter(~F.col("_test")), rows.filter(F.col("_test"))
-    stages = feature_model(TITLE, vocabulary_terms(vocabulary(with_tokens(train), min_df=HOLDOUT_MIN_DF)))
-    forest = ML.fit(stages, ML.forest(num_trees=5, max_depth=5, impurity="gini", seed=42), train)
-    boosted = ML.fit(stages, ML.boosted(max_iter=5, max_depth=3, step_size=0.1, seed=42), train)
-    return _compare(stages.transform(test), [("rf", forest), ("gbt", boosted)], "model")
+    test, models = _held_out_models(spark, data_dir)
+    stages = PipelineModel(models["rf"].stages[:-1])
+    return _compare(stages.transform(test), list(models.items()), "model")
+
+
+def best_threshold(scored: DataFrame) -> tuple[float | None, int, float]:
+    """The class-1 probability from which on predicting 1 gives the highest F1, the number of rows, and that F1.
+
+    On ties the highest probability wins; without rows it is None. Rows are
+    first counted per probability, of which trees of bounded depth give few.
+    """
+    by_p1 = scored.groupBy(ML.p1().alias("p1")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col(LABEL) == 1).alias("positives")
+    )
+    down_to_here = Window.orderBy(F.desc("p1")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everywhere = Window.partitionBy()
+    f1 = 2 * F.sum("positives").over(down_to_here) / (
+        F.sum("rows").over(down_to_here) + F.sum("positives").over(everywhere)
+    )
+    best = by_p1.select("p1", "rows", f1.alias("f1")).agg(
+        F.max(F.struct("f1", "p1")).alias("best"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")
+    ).first()
+    return (best.best.p1, best.rows, best.best.f1) if best.best else (None, 0, 0.0)
+
+
+def tuned_threshold_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models with the decision threshold that finds rare positives best on held-out rows, on the test file.
+
+    The models learn from the other side of the title-hash split. They are
+    saved with their feature stages, and their thresholds in a table beside them.
+    """
+    held_out, models = _held_out_models(spark, data_dir)
+    results, thresholds = [], []
+    for name, fitted in models.items():
+        model = store.put(spark, data_dir, f"tuned_{name}", fitted)
+        threshold, rows, f1 = best_threshold(model.transform(held_out))
+        thresholds.append((name, threshold))
+        positive = F.coalesce(ML.p1() >= F.lit(threshold), F.lit(False)).cast("double")
+        scored = model.transform(clean_table(spark, data_dir, "test_ratings")).withColumn("tuned", positive)
+        results.append(M.binary_metrics(scored, LABEL, "tuned").select(
+            F.lit(name).alias("model"), F.lit(threshold).cast("double").alias("threshold"),
+            F.lit(rows).cast("long").alias("held_out_rows"), F.lit(f1).alias("held_out_f1"), "*",
+        ))
+    table = spark.createDataFrame(thresholds, "model string, threshold double")
+    table.write.mode("overwrite").parquet(output_dir(spark, data_dir, "models/tuned_thresholds"))
+    return results[0].unionByName(results[1])
 
 
 def holdout_forest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

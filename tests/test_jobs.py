@@ -7,8 +7,10 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from shelfwise.functions.hashing import is_held_out
 from shelfwise.plans import corpus, forms, text, training
-from shelfwise.plans.common import clean_sql, clean_table, tokens_sql
+from shelfwise.plans.common import clean_sql, clean_table, output_dir, tokens_sql
+from shelfwise.sources.models import load_model
 from tests.oracle import duck
 
 
@@ -45,7 +47,6 @@ def test_distinct_estimates_within_two_percent(spark, sf01):
 
 
 def test_prepare_corpus_side_outputs(spark, sf001):
-    from shelfwise.plans.common import output_dir
     from shelfwise.sources.csv import read_csv
 
     vocab = text.prepare_corpus(spark, sf001, min_df=5)
@@ -113,6 +114,25 @@ def test_served_accuracy_counts_each_labelled_request_once(spark, odd):
     assert len({(r.day, r.model) for r in rows}) == len(rows)
 
 
+def test_tuned_thresholds_are_the_best_on_held_out_rows(spark, sf001):
+    held_out = clean_table(spark, sf001).where(is_held_out(F.col("book_title")))
+    n = clean_table(spark, sf001, "test_ratings").count()
+    rows = training.tuned_threshold_evaluation(spark, sf001).collect()
+    saved = {r.model: r.threshold for r in spark.read.parquet(output_dir(spark, sf001, "models/tuned_thresholds")).collect()}
+    assert saved == {r.model: r.threshold for r in rows} and set(saved) == {"rf", "gbt"}
+    for r in rows:
+        model = load_model(output_dir(spark, sf001, f"models/tuned_{r.model}"))
+        scored = [(x.probability[1], x.should_read) for x in model.transform(held_out).collect()]
+        positives = sum(y for _, y in scored)
+        f1 = {
+            t: 2 * sum(y for p, y in scored if p >= t) / (sum(p >= t for p, _ in scored) + positives)
+            for t in {p for p, _ in scored}
+        }
+        assert r.held_out_rows == len(scored)
+        assert (r.held_out_f1, r.threshold) == max((value, t) for t, value in f1.items())
+        assert r.tn + r.fp + r.fn + r.tp == n
+
+
 def test_holdout_sides_are_stable(spark, sf01):
     sides = corpus.holdout_split(spark, sf01).join(
         clean_table(spark, sf01).select("row_index", "book_title"), "row_index"
@@ -121,8 +141,6 @@ def test_holdout_sides_are_stable(spark, sf01):
 
 
 def test_quarantines_hold_every_rejected_row(spark, odd):
-    from shelfwise.plans.common import output_dir
-
     clean = corpus.clean_corpus(spark, odd)
     rejected = corpus.quarantine(spark, odd)
     raw = spark.read.parquet(f"{odd}/book_ratings.parquet")
@@ -139,8 +157,6 @@ def test_quarantines_hold_every_rejected_row(spark, odd):
 
 def test_dump_quarantine_has_a_reason_per_incomplete_dump(spark, sf01):
     from shelfwise.plans import dumps
-    from shelfwise.plans.common import output_dir
-
     dumps.tree_dump_nodes(spark, sf01).count()
     held = spark.read.parquet(output_dir(spark, sf01, "dump_quarantine"))
     status = dumps.tree_dump_validation(spark, sf01)
@@ -150,7 +166,6 @@ def test_dump_quarantine_has_a_reason_per_incomplete_dump(spark, sf01):
 
 def test_evaluate_the_exported_test_file(spark, sf001):
     from shelfwise.operators.cleaning import clean
-    from shelfwise.plans.common import output_dir
     from shelfwise.sources.csv import read_csv
 
     text.prepare_corpus(spark, sf001)
