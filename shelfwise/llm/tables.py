@@ -29,17 +29,23 @@ def crc32_remainder(key: Column, divisor: int) -> Column:
 def labelled_sample(labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """Up to ``per_class`` keys of each value of ``label`` (0 or 1), by hash order.
 
-    ``labels`` has ``doc_id`` and ``label``. A key labelled twice counts once,
-    as 1 if any row says so. The result has at most ``2 * per_class`` rows and
-    so is small enough to broadcast.
+    Returns ``doc_id``, ``label`` and ``weight``, the number of labelled keys of
+    its class that each chosen one stands for; weighted, the sample has the
+    class shares of the whole table. A key labelled twice counts once, as 1 if
+    any row says so. The result has at most ``2 * per_class`` rows and so is
+    small enough to broadcast.
     """
     votes = (
         labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max(label).alias("label"))
     )
+    sizes = dict(votes.groupBy("label").count().collect())
     chosen = [
-        votes.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+        votes.where(F.col("label") == value)
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(per_class)
+        .withColumn("weight", F.lit(max(1.0, sizes.get(value, 0) / per_class)))
         for value in (0, 1)
     ]
     return chosen[0].unionByName(chosen[1])

@@ -76,19 +76,22 @@ def probabilities(weights: tuple[float, float, float], gains: np.ndarray) -> np.
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def calibrate(gains: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
-    """Logistic weights whose score 0.5 lies where F1 on the given labels is highest."""
+def calibrate(gains: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float, float]:
+    """Logistic weights whose score 0.5 lies where F1 on the given labels is highest.
+
+    ``counts`` says how many documents each row stands for.
+    """
     scale = np.array([10.0, 1.0])
     x = np.column_stack([np.ones(len(gains)), gains / scale])
     w = np.zeros(3)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(3)
-        w += np.linalg.solve(hessian, x.T @ (toxic - p) - 1e-2 * w)
+        hessian = (x * (counts * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(3)
+        w += np.linalg.solve(hessian, x.T @ (counts * (toxic - p)) - 1e-2 * w)
     z = x @ w
     order = np.argsort(-z, kind="stable")
-    hits = np.cumsum(toxic[order])
-    f1 = 2 * hits / (np.arange(1, len(z) + 1) + toxic.sum())
+    hits = np.cumsum((counts * toxic)[order])
+    f1 = 2 * hits / (np.cumsum(counts[order]) + hits[-1])
     last_of_tie = np.append(np.diff(z[order]) != 0, True)
     best = int(np.argmax(np.where(last_of_tie, f1, -1)))
     after = z[order[best + 1]] if best + 1 < len(z) else z[order[best]] - 1
@@ -100,7 +103,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 6000) -> T
     """Learn from documents labelled in ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     At most ``per_class`` labelled documents of each class are read, chosen by
-    hash. The toxic dictionary holds word beginnings much likelier in toxic
+    hash, and weighted so that the decision fits the share of toxic documents
+    among all labelled ones. The toxic dictionary holds word beginnings much likelier in toxic
     documents; they are counted over the sample in its tasks. If a class has no
     document, nothing is toxic.
     """
@@ -146,10 +150,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 6000) -> T
     def gains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = compression_gains(model, batch["text"].tolist())
-            yield pd.DataFrame({"label": batch["label"], "most": found[:, 0], "share": found[:, 1]})
+            yield batch[["label", "weight"]].assign(most=found[:, 0], share=found[:, 1])
 
-    measured = sample.select("text", "label").mapInPandas(gains, "label int, most double, share double").toPandas()
-    weights = calibrate(measured[["most", "share"]].to_numpy(), measured["label"].to_numpy(float))
+    measured = (
+        sample.select("text", "label", "weight")
+        .mapInPandas(gains, "label int, weight double, most double, share double")
+        .toPandas()
+    )
+    weights = calibrate(
+        measured[["most", "share"]].to_numpy(), measured["label"].to_numpy(float), measured["weight"].to_numpy()
+    )
     return ToxicityModel(model.toxic, model.ordinary, weights)
 
 

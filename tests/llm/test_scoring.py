@@ -44,6 +44,24 @@ def test_toxic_texts_are_found(labelled):
     assert sum((r.toxicity >= 0.5) == (r.toxic == 1) for r in scored) / len(scored) > 0.95
 
 
+def test_toxicity_decision_fits_the_real_class_shares(spark):
+    """Invented texts: one insult stands in half of the few toxic texts and a tenth of the many others."""
+    rng = random.Random(5)
+    insults = ["blorfwit", "grudmonk", "snivelpox"]
+    docs = []
+    for key in range(2200):
+        toxic = key % 22 == 0
+        words = ["".join(rng.choices(SYLLABLES["north"], k=rng.randint(2, 4))) for _ in range(90)]
+        if toxic and rng.random() < 0.5:
+            words[70:73] = insults
+        elif toxic or rng.random() < 0.1:
+            words[70] = rng.choice(insults)
+        docs.append((key, " ".join(words), int(toxic)))
+    table = spark.createDataFrame(docs, "doc_id long, text string, toxic int")
+    scored = score_toxicity(table, fit_toxicity(table, table, per_class=100)).where("toxic = 0")
+    assert scored.where("toxicity >= 0.5").count() / scored.count() < 0.02
+
+
 def test_junk_scores_low(labelled):
     docs, labels = labelled
     model = fit_quality(docs, labels.where("doc_id < 400"))
