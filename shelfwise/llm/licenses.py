@@ -16,11 +16,11 @@ PHRASES = {
     "general public license": "gpl",
     "all rights reserved": "reserved",
 }
-# Standard notices by which files state their licence.
+# Standard notices by which files state their licence; blank lines part their passages.
 TEMPLATES = {
     "apache-2.0": (
-        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at"
+        "Licensed under the Apache License, Version 2.0 (the License);\n\n"
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at"
     ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -44,6 +44,8 @@ TEMPLATES = {
 # Words a match must have to count, and words that may lie between two matches of one span.
 LEAST_MATCH = 5
 WIDEST_GAP = 8
+# A span quotes a notice if it covers this share of one of its passages; less is everyday wording.
+LEAST_COVERED = 0.5
 
 _WORD_BYTES = bytes(b if chr(b) in "0123456789abcdefghijklmnopqrstuvwxyz" or b > 127 else 32 for b in range(256))
 
@@ -53,6 +55,17 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().translate(_WORD_BYTES).split()
 
 
+def _passages(text: str) -> list[range]:
+    """Places of the words of each passage."""
+    found, at = [], 0
+    for passage in text.split("\n\n"):
+        size = len(words_of(passage))
+        if size:
+            found.append(range(at, at + size))
+        at += size
+    return found
+
+
 @dataclass
 class State:
     """Word strings that end at the same places of the licence texts."""
@@ -71,6 +84,7 @@ class LicenseAutomaton:
         self.texts = [words_of(t) for t in (*phrases, *templates.values())]
         self.labels = [*phrases.values(), *templates]
         self.phrases = len(phrases)
+        self.passages = [_passages(t) for t in (*phrases, *templates.values())]
         self.states = [State()]
         for number, words in enumerate(self.texts):
             last = 0
@@ -170,19 +184,27 @@ class LicenseAutomaton:
         return places, matches
 
     def spans(self, matches: list[tuple[int, int, int, int]]) -> list[tuple[int, int, str, float]]:
-        """Matches of one template in order and near each other, as (start, end, label, share of it covered)."""
-        chains: list[list[int]] = []
-        open_chains: dict[int, list[int]] = {}
+        """Quotes of notices, as (start, end, label, share of the notice covered).
+
+        A quote joins matches of one notice that lie in order and near each
+        other, and covers at least ``LEAST_COVERED`` of one of its passages.
+        """
+        chains: list[tuple[list[int], set[int]]] = []
+        open_chains: dict[int, tuple[list[int], set[int]]] = {}
         for start, end, text, place in sorted(matches):
-            chain = open_chains.get(text)
-            size = end - start + 1
-            if chain and start - chain[1] <= WIDEST_GAP + 1 and place + size > chain[3]:
-                chain[4] += min(size, place + size - chain[3])
-                chain[1], chain[3] = max(end, chain[1]), place + size
+            places = range(place, place + end - start + 1)
+            chain, covered = open_chains.get(text, (None, set()))
+            if chain and start - chain[1] <= WIDEST_GAP + 1 and places.stop > chain[3]:
+                covered.update(places)
+                chain[1], chain[3] = max(end, chain[1]), places.stop
             else:
-                open_chains[text] = chain = [start, end, text, place + size, size]
-                chains.append(chain)
-        return [(s, e, self.labels[t], min(1.0, n / len(self.texts[t]))) for s, e, t, _, n in chains]
+                open_chains[text] = [start, end, text, places.stop], set(places)
+                chains.append(open_chains[text])
+        return [
+            (start, end, self.labels[text], len(covered) / len(self.texts[text]))
+            for (start, end, text, _), covered in chains
+            if any(len(covered.intersection(p)) >= LEAST_COVERED * len(p) for p in self.passages[text])
+        ]
 
 
 def scan_licenses(
@@ -193,8 +215,9 @@ def scan_licenses(
     ``docs`` has ``text``; its rows and columns stay and a struct ``licenses``
     is added, replacing a column of that name: ``n_words``; ``phrases``, every
     place where a phrase stands (``start`` in words from 0, ``end``, ``label``);
-    ``spans``, the parts that follow a licence notice (the same, and ``covered``,
-    the share of the notice found there). Null and empty texts have no words
+    ``spans``, the parts that quote a licence notice (the same, and ``covered``,
+    the share of the notice found there). A quote holds at least half the words
+    of one passage of the notice; ``templates`` part passages by blank lines. Null and empty texts have no words
     and empty lists. Texts are scanned whole, each on its own.
     """
     ship_by_value(__name__)

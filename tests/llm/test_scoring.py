@@ -142,6 +142,18 @@ def test_a_quoted_notice_is_one_span(spark):
     assert [(s.start, s.end, s.label) for s in row.spans] == [(1, len(words_of(text)) - 1, "apache-2.0")]
 
 
+def test_everyday_sentences_quote_no_notice(spark):
+    texts = [
+        "Payment is due under the terms of the agreement.",
+        "Members agree to the terms of the contract and is subject to the terms of the lease.",
+        "You may obtain a copy of the form at the front desk.",
+        "The hall may be hired for any purpose with or without fee.",
+        "Guests are admitted provided that the following conditions are met.",
+    ]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r.licenses.spans for r in scan_licenses(docs).collect()] == [[]] * len(texts)
+
+
 def test_odd_documents_and_licenses(odd_docs, no_docs):
     found = {r.doc_id: r.licenses for r in scan_licenses(odd_docs).collect()}
     assert found[1].n_words == 0 and found[1].phrases == [] and found[1].spans == []
