@@ -8,7 +8,7 @@ import re
 import pytest
 
 from shelfwise.llm.language import fit_language, identify_language
-from shelfwise.llm.licenses import PHRASES, LicenseAutomaton, scan_licenses, words_of
+from shelfwise.llm.licenses import PHRASES, TEMPLATES, LicenseAutomaton, scan_licenses, words_of
 from shelfwise.llm.quality import fit_quality, score_quality
 from shelfwise.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -142,6 +142,18 @@ def test_a_quoted_notice_is_one_span(spark):
     assert [(s.start, s.end, s.label) for s in row.spans] == [(1, len(words_of(text)) - 1, "apache-2.0")]
 
 
+def test_any_passage_of_a_notice_gives_its_label():
+    automaton = LicenseAutomaton(PHRASES, TEMPLATES)
+    for label, notice in TEMPLATES.items():
+        (whole,) = automaton.spans(automaton.scan(words_of(notice))[1])
+        assert whole == (0, len(words_of(notice)) - 1, label, 1.0)
+        for passage in notice.split("\n\n"):
+            found = automaton.spans(automaton.scan(words_of(passage))[1])
+            assert [s[2] for s in found] == [label] and found[0][3] < 1
+    conditions = "Redistributions of source code must retain the above copyright notice, this list of conditions"
+    assert [s[2] for s in automaton.spans(automaton.scan(words_of(conditions))[1])] == ["bsd"]
+
+
 def test_everyday_sentences_quote_no_notice(spark):
     texts = [
         "Payment is due under the terms of the agreement.",
