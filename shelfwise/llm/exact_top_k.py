@@ -11,8 +11,8 @@ from shelfwise.llm import vectors as blocks
 from shelfwise.llm.tables import saved
 from shelfwise.llm.vectors import best_in_cells, first_k, packed_vector
 
-# Shares of every list read before bounds are looked at again.
-DEPTHS = (0.25, 0.5, 1.0)
+# Shares of every list read before bounds are looked at again; most queries can stop at about 0.9.
+DEPTHS = (0.25, 0.5, 0.75, 0.85, 0.9, 0.95, 1.0)
 _QUERIES_AT_ONCE = 256
 
 
@@ -48,7 +48,7 @@ def exact_top_k(embeddings: DataFrame, is_query: Column, k: int = 20, levels: in
         found = [
             (at + i, hits, scores)
             for at in range(0, len(q), _QUERIES_AT_ONCE)
-            for i, hits, scores in no_random_access(
+            for i, hits, scores, _ in no_random_access(
                 q[at : at + _QUERIES_AT_ONCE], x, query_ids[at : at + _QUERIES_AT_ONCE], vec_ids, k
             )
         ]
@@ -59,7 +59,10 @@ def exact_top_k(embeddings: DataFrame, is_query: Column, k: int = 20, levels: in
 
 
 def no_random_access(q: np.ndarray, x: np.ndarray, query_ids: np.ndarray, vec_ids: np.ndarray, k: int) -> list:
-    """(query, positions, scores) of each query's best ``k`` rows of ``x``, leaving out its own id."""
+    """(query, positions, scores, depth) of each query's best ``k`` rows of ``x``, leaving out its own id.
+
+    The depth is the share of the lists read for the query.
+    """
     lists = np.sort(x, axis=0)
     lowest, highest = lists[0], lists[-1]
     positive, negative = np.maximum(q, 0), np.minimum(q, 0)
@@ -80,7 +83,7 @@ def no_random_access(q: np.ndarray, x: np.ndarray, query_ids: np.ndarray, vec_id
             hits = np.flatnonzero(reaching[i])
             scores = (x[hits] @ q[open_queries[i]]).astype(np.int64)
             best = first_k(scores, vec_ids[hits], k)
-            done.append((int(open_queries[i]), hits[best], scores[best]))
+            done.append((int(open_queries[i]), hits[best], scores[best], depth))
         open_queries = open_queries[~stop]
         if not len(open_queries):
             break

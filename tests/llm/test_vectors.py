@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm import vectors
-from shelfwise.llm.exact_top_k import exact_top_k
+from shelfwise.llm.exact_top_k import exact_top_k, no_random_access
 from shelfwise.llm.tree_search import nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
@@ -51,6 +51,17 @@ def test_exact_top_k_equals_comparing_all(spark, rows, monkeypatch):
     assert found == plain_best(np.floor(64 * np.array([v for _, v, _ in good])), 20)
 
 
+def test_reading_stops_before_the_lists_end():
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(2000, 64))
+    x = np.floor(64 * x / np.linalg.norm(x, axis=1, keepdims=True))
+    ids = np.arange(len(x))
+    found = no_random_access(x[::20], x, ids[::20], ids, 20)
+    wanted = plain_best(x, 20)
+    assert {20 * q: hits.tolist() for q, hits, *_ in found} == wanted
+    assert np.mean([depth < 1 for *_, depth in found]) > 0.9
+
+
 def test_tree_search_finds_most_neighbours(spark, rows):
     good, bad = rows
     table = spark.createDataFrame([*good, *bad, (5080, [0.0] * 16, "s")], SCHEMA)
