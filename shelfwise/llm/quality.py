@@ -85,8 +85,11 @@ class QualityModel:
         return 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -30, 30)))
 
 
-def discriminant(statistics: np.ndarray, labels: np.ndarray) -> QualityModel:
-    """Fit both classes; with only one of them, every text scores as that class."""
+def discriminant(statistics: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> QualityModel:
+    """Fit both classes; with only one of them, every text scores as that class.
+
+    ``counts`` says how many documents each row stands for; the priors follow it.
+    """
     if len(set(labels)) < 2:
         only = float(labels[0]) if len(labels) else 0.5
         return QualityModel(np.zeros(0), np.zeros(0), (), (), (only,))
@@ -94,15 +97,16 @@ def discriminant(statistics: np.ndarray, labels: np.ndarray) -> QualityModel:
     x = (statistics - centre) / scale
     groups = [x[labels == label] for label in (0, 1)]
     spreads = [(g - g.mean(axis=0)).T @ (g - g.mean(axis=0)) for g in groups]
+    shares = [counts[labels == label].sum() / counts.sum() for label in (0, 1)]
     pooled = sum(spreads) / len(x)
     factors, offsets = [], []
-    for group, spread in zip(groups, spreads):
+    for group, spread, share in zip(groups, spreads, shares):
         covariance = (1 - POOLING) * spread / len(group) + POOLING * pooled
         level = np.trace(covariance) / len(covariance) + 1e-6
         covariance = (1 - ROUNDING) * covariance + ROUNDING * level * np.eye(len(covariance))
         factor = np.linalg.cholesky(covariance)
         factors.append(factor)
-        offsets.append(float(np.log(len(group) / len(x)) - np.log(np.diag(factor)).sum()))
+        offsets.append(float(np.log(share) - np.log(np.diag(factor)).sum()))
     means = tuple(group.mean(axis=0) for group in groups)
     return QualityModel(centre, scale, means, tuple(factors), tuple(offsets))
 
@@ -111,24 +115,25 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 6000) -> Qu
     """Learn from documents labelled in ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     At most ``per_class`` labelled documents of each class are read, chosen by
-    hash; only their statistics reach the driver.
+    hash, and the priors are the class shares of all labelled ones; only the
+    sample's statistics reach the driver.
     """
     ship_by_value(__name__)
     chosen = labelled_sample(labels, "quality", per_class)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"], "x": [document_statistics(t) for t in batch["text"]]})
+            yield batch[["label", "weight"]].assign(x=[document_statistics(t) for t in batch["text"]])
 
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select("text", "label")
-        .mapInPandas(measure, "label int, x array<double>")
+        .select("text", "label", "weight")
+        .mapInPandas(measure, "label int, weight double, x array<double>")
         .toPandas()
     )
     statistics = np.stack(sample["x"]) if len(sample) else np.zeros((0, 1))
-    return discriminant(statistics, sample["label"].to_numpy())
+    return discriminant(statistics, sample["label"].to_numpy(), sample["weight"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

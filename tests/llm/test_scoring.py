@@ -70,6 +70,17 @@ def test_junk_scores_low(labelled):
     assert sum((r.found >= 0.5) == (r.quality == 1) for r in scored) / len(scored) > 0.97
 
 
+def test_quality_keeps_the_real_class_shares(spark):
+    """Where texts say nothing about quality, scores lie near the share of good documents."""
+    rng = random.Random(9)
+    words = "some plain words, of no note.".split()
+    docs = [(key, " ".join(rng.choices(words, k=60)), int(key % 20 > 0)) for key in range(4000)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, quality int")
+    model = fit_quality(table.select("doc_id", "text"), table, per_class=200)
+    scores = sorted(r.quality for r in score_quality(table.select("text"), model).collect())
+    assert scores[len(scores) // 2] > 0.85
+
+
 def test_languages_are_told_apart(labelled):
     docs, _ = labelled
     model = fit_language(docs.where("doc_id < 400"))
