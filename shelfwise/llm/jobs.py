@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.divergence import source_divergence
 from shelfwise.llm.exact_top_k import exact_top_k
+from shelfwise.llm.fill_in_middle import fill_in_middle, restore_text
 from shelfwise.llm.language import fit_language, identify_language
 from shelfwise.llm.licenses import scan_licenses
 from shelfwise.llm.line_dedup import drop_shared_lines
@@ -124,3 +126,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("language.code").alias("lang_pred"),
         F.col("language.score").alias("score"),
     )
+
+
+def source_vocabulary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set a source apart."""
+    return source_divergence(read_table(spark, data_dir, "documents"), min_docs=10, top_terms=10)
+
+
+def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged to learn filling in its middle, as digests of the result and of the text restored."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return restore_text(fill_in_middle(docs)).select(
+        "doc_id",
+        F.col("fim.n_lines").alias("n"),
+        "fim.form",
+        "fim.prefix_chars",
+        "fim.middle_chars",
+        F.col("fim.sha256").alias("output_sha256"),
+        F.col("original.sha256").alias("restored_sha256"),
+    )
