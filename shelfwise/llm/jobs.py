@@ -13,9 +13,11 @@ from shelfwise.llm.fill_in_middle import fill_in_middle, restore_text
 from shelfwise.llm.language import fit_language, identify_language
 from shelfwise.llm.licenses import scan_licenses
 from shelfwise.llm.line_dedup import drop_shared_lines
+from shelfwise.llm.main_text import extract_main_text, fit_page_model
 from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.near_duplicates import near_duplicates
 from shelfwise.llm.packing import pack, token_pieces
+from shelfwise.llm.page_examples import example_pages
 from shelfwise.llm.quality import fit_quality, score_quality
 from shelfwise.llm.tables import crc32_remainder
 from shelfwise.llm.toxicity import fit_toxicity, score_toxicity
@@ -145,3 +147,11 @@ def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("fim.sha256").alias("output_sha256"),
         F.col("original.sha256").alias("restored_sha256"),
     )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without menus, adverts, comments and whatever else surrounds it."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, fit_page_model(example_pages())).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")
+    )
