@@ -10,10 +10,12 @@ terms whose prefixes all survived are counted and shuffled in the end.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from shelfwise.functions.shipping import ship_by_value
 from shelfwise.llm.tables import saved
 
 # Prefix lengths of the levels before complete terms, in bytes.
-LEVELS = (3, 6, 12)
+LEVELS = (4, 8)
 # Surviving prefixes are marked in a map of this many bits, whatever the corpus. Two prefixes that share a bit
 # only let a rare term live on until complete terms are counted.
 MAP_BITS = 1 << 25
@@ -41,56 +43,59 @@ def terms_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").lower().translate(_LETTERS).split()
 
 
-def _slot(lang: str, prefix: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(prefix, xxhash.xxh32_intdigest(lang)) % MAP_BITS
+def _chained(parts: Iterable[Iterable], kind: pa.DataType) -> pa.Array:
+    return pa.array(list(chain.from_iterable(parts)), kind)
 
 
 def survivors(maps: list[tuple[int, bytes]]) -> Callable[[str], Callable[[bytes], bool]]:
     """A test per language for terms whose prefixes are marked in every map, given as (width, bits)."""
-    bits = [(width, np.frombuffer(content, np.uint8)) for width, content in maps]
 
     class Known(dict):
         """Remembers a term's answer; terms repeat in most documents."""
 
         def __init__(self, lang: str) -> None:
-            self.lang = lang
+            self.start = lang.encode() + b" "
 
         def __missing__(self, term: bytes) -> bool:
             if len(self) > ENTRIES_AT_ONCE:
                 self.clear()
-            slots = ((marks, _slot(self.lang, term[:width])) for width, marks in bits)
-            self[term] = alive = all(marks[slot >> 3] >> (slot & 7) & 1 for marks, slot in slots)
+            slots = ((bits, xxhash.xxh64_intdigest(self.start + term[:width], 42) % MAP_BITS) for width, bits in maps)
+            self[term] = alive = all(bits[slot >> 3] >> (slot & 7) & 1 for bits, slot in slots)
             return alive
 
     tests: dict[str, Known] = {}
-    return lambda lang: tests.setdefault(lang, Known(lang)).__getitem__
+    return lambda lang: (tests.get(lang) or tests.setdefault(lang, Known(lang))).__getitem__
 
 
 def _surviving_prefixes(docs: DataFrame, width: int, maps: list[tuple[int, bytes]], min_docs: int) -> bytes:
     """The map of prefixes of ``width`` bytes that ``min_docs`` documents of a language hold."""
     shared = docs.sparkSession.sparkContext.broadcast(maps)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         test = survivors(shared.value)
         seen: dict[str, Counter] = defaultdict(Counter)
 
-        def rows() -> pd.DataFrame:
-            # Spark's bitmaps number their bits from 1.
-            found = [(lang, p, _slot(lang, p) + 1, n) for lang, counts in seen.items() for p, n in counts.items()]
+        def rows() -> pa.RecordBatch:
+            langs = [lang for lang, counts in seen.items() for _ in counts]
+            found = [pa.array(langs, pa.string()), _chained(seen.values(), pa.binary()), _chained(map(dict.values, seen.values()), pa.int64())]
             seen.clear()
-            return pd.DataFrame(found, columns=["lang", "prefix", "slot", "docs"])
+            return pa.RecordBatch.from_arrays(found, ["lang", "prefix", "docs"])
 
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
+            for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
                 seen[lang].update({term[:width] for term in filter(test(lang), set(terms_of(text)))})
             if sum(map(len, seen.values())) > ENTRIES_AT_ONCE:
                 yield rows()
         yield rows()
 
-    counted = docs.select("lang", "text").mapInPandas(count, "lang string, prefix binary, slot long, docs long")
-    kept = counted.groupBy("lang", "prefix", "slot").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    parts = kept.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
+    counted = docs.select("lang", "text").mapInArrow(count, "lang string, prefix binary, docs long")
+    # The same hash as in the test, of language, space and prefix.
+    key = F.concat(F.encode("lang", "UTF-8"), F.lit(b" "), "prefix")
+    slot = F.pmod(F.xxhash64(key), F.lit(MAP_BITS)) + 1
+    kept = counted.groupBy("lang", "prefix").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
+    # Spark's bitmaps number their bits from 1.
+    parts = kept.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
     )
     marks = bytearray(MAP_BITS // 8)
     for bucket, bits in parts.collect():
@@ -111,32 +116,36 @@ def iceberg_counts(docs: DataFrame, min_docs: int = 10, levels: tuple[int, ...]
         maps.append((width, _surviving_prefixes(docs, width, maps, min_docs)))
     shared = docs.sparkSession.sparkContext.broadcast(maps)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         test = survivors(shared.value)
-        found: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
-
-        def rows() -> pd.DataFrame:
-            listed = [
-                (*group, term.decode("utf-8", "replace"), docs_with[term], n)
-                for group, (docs_with, total) in found.items()
-                for term, n in total.items()
+        docs_with: dict[tuple[str, str], Counter] = defaultdict(Counter)
+        total: dict[tuple[str, str], Counter] = defaultdict(Counter)
+
+        def rows() -> pa.RecordBatch:
+            groups = [group for group, counts in total.items() for _ in counts]
+            found = [
+                pa.array([lang for lang, _ in groups], pa.string()),
+                pa.array([source for _, source in groups], pa.string()),
+                _chained(total.values(), pa.binary()).cast(pa.string()),
+                _chained((map(docs_with[group].__getitem__, counts) for group, counts in total.items()), pa.int64()),
+                _chained(map(dict.values, total.values()), pa.int64()),
             ]
-            found.clear()
-            return pd.DataFrame(listed, columns=["lang", "source", "term", "docs", "count"])
+            docs_with.clear()
+            total.clear()
+            return pa.RecordBatch.from_arrays(found, ["lang", "source", "term", "docs", "count"])
 
         for batch in batches:
-            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-                docs_with, total = found[lang, source]
-                terms = Counter(filter(test(lang), terms_of(text)))
-                docs_with.update(terms.keys())
-                total.update(terms)
-            if sum(len(total) for _, total in found.values()) > ENTRIES_AT_ONCE:
+            for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
+                terms = list(filter(test(lang), terms_of(text)))
+                total[lang, source].update(terms)
+                docs_with[lang, source].update(set(terms))
+            if sum(map(len, total.values())) > ENTRIES_AT_ONCE:
                 yield rows()
         yield rows()
 
     counted = saved(
         docs.select("lang", "source", "text")
-        .mapInPandas(count, "lang string, source string, term string, docs long, count long")
+        .mapInArrow(count, "lang string, source string, term string, docs long, count long")
         .groupBy("lang", "source", "term")
         .agg(F.sum("docs").alias("docs"), F.sum("count").alias("count"))
     )
