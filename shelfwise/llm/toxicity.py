@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -10,23 +11,28 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.shipping import ship_by_value
 from shelfwise.llm.tables import labelled_sample, saved
 
-WINDOW_BYTES = 512
-# Word beginnings, in characters with the space before, that can enter the toxic dictionary.
-SEGMENT_CHARS = range(4, 9)
-# A segment counts as toxic if this many times likelier in toxic documents, and in this share of them.
-LEAST_RATIO = 4.0
-LEAST_SHARE = 0.03
+# Windows hold whole words and end with the one that reaches this size.
+WINDOW_BYTES = 64
+# Word beginnings, in characters with the spaces around, that can enter the toxic dictionary.
+SEGMENT_CHARS = range(5, 11)
+# A beginning marks toxic language if it is so many times likelier there, in so many documents at least, and by more
+# than chance would give the luckiest of all beginnings. How often it occurs doesn't matter, so rare languages count.
+LEAST_RATIO = 8.0
 LEAST_DOCS = 3
-TOXIC_BYTES = 4096
-# Ordinary text in both dictionaries: excerpts of this many documents.
-ORDINARY_DOCS = 60
-EXCERPT_CHARS = 300
+TOXIC_BYTES = 16_384
+# Ordinary text that both dictionaries hold is trained on this many stretches, from anywhere in the sampled texts.
+ORDINARY_BYTES = 32_768
+STRETCHES = 8192
+STRETCH_CHARS = 500
+
+# What is measured of a text's windows.
+GAINS = ["mean", "most", "share_of_2", "share_of_3", "number_of_2", "number_of_3"]
 
 _WORD = re.compile(r"\w+")
 
@@ -37,23 +43,34 @@ class ToxicityModel:
 
     toxic: bytes
     ordinary: bytes
-    weights: tuple[float, float, float]
+    weights: tuple[float, ...]
 
 
 def word_beginnings(text: str) -> set[str]:
-    return {(" " + w)[:n] for w in set(_WORD.findall(text.lower())) for n in SEGMENT_CHARS if len(w) >= n - 1}
+    return {f" {w} "[:n] for w in set(_WORD.findall(text.lower())) for n in SEGMENT_CHARS if len(w) >= n - 2}
+
+
+def windows(text: str | None) -> Iterator[bytes]:
+    """The words of a whole text, lower-cased, in short runs with a space at both ends."""
+    data = f" {' '.join(_WORD.findall((text or '').lower()))} ".encode("utf-8", "surrogatepass")
+    at, last = 0, len(data) - 1
+    while at < last - 1:
+        end = data.find(b" ", min(at + WINDOW_BYTES, last))
+        yield data[at : end + 1]
+        at = end
 
 
 def compression_gains(model: ToxicityModel, texts: list[str | None]) -> np.ndarray:
-    """Per text: the largest gain of a window, and the share of windows gaining 2 bytes or more.
+    """Per text: the mean and the largest gain of its windows, and shares and numbers (as logarithms) of gaining ones.
 
     A window's gain is by how much the toxic dictionary compresses it better
     than the ordinary one. The toxic dictionary is the ordinary one with toxic
-    segments in front, so text without them compresses alike.
+    segments in front, so text without them compresses alike. The search is
+    deep enough to reach them past ordinary words with the same start.
     """
     settings = zstandard.ZstdCompressionParameters(
-        window_log=17, chain_log=14, hash_log=15, search_log=4, min_match=4, target_length=16,
-        strategy=zstandard.STRATEGY_LAZY, write_checksum=False, write_content_size=False, write_dict_id=False,
+        window_log=17, chain_log=17, hash_log=17, search_log=6, min_match=5, target_length=32,
+        strategy=zstandard.STRATEGY_LAZY2, write_checksum=False, write_content_size=False, write_dict_id=False,
     )
     compressors = []
     for content in (model.ordinary, model.toxic + model.ordinary):
@@ -61,42 +78,85 @@ def compression_gains(model: ToxicityModel, texts: list[str | None]) -> np.ndarr
         dictionary.precompute_compress(compression_params=settings)
         compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress)
     ordinary, toxic = compressors
-    gains = np.zeros((len(texts), 2))
+    gains = np.zeros((len(texts), len(GAINS)))
     for i, text in enumerate(texts):
-        data = (text or "").lower().encode("utf-8", "surrogatepass")
-        windows = (data[at : at + WINDOW_BYTES] for at in range(0, len(data), WINDOW_BYTES))
-        found = [len(ordinary(window)) - len(toxic(window)) for window in windows]
-        if found:
-            gains[i] = max(found), sum(gain >= 2 for gain in found) / len(found)
+        found = np.array([len(ordinary(window)) - len(toxic(window)) for window in windows(text)])
+        if len(found):
+            some, more = (found >= 2).sum(), (found >= 3).sum()
+            mean = np.maximum(found, 0).mean()
+            gains[i] = mean, min(found.max(), 24), some / len(found), more / len(found), np.log1p(some), np.log1p(more)
     return gains
 
 
-def probabilities(weights: tuple[float, float, float], gains: np.ndarray) -> np.ndarray:
+def probabilities(weights: tuple[float, ...], gains: np.ndarray) -> np.ndarray:
     z = weights[0] + gains @ np.array(weights[1:])
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def calibrate(gains: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float, float]:
-    """Logistic weights whose score 0.5 lies where F1 on the given labels is highest.
+def calibrate(gains: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, ...]:
+    """Logistic weights whose score 0.5 lies where F0.5 on the given labels is highest.
+
+    F0.5 counts precision for more than recall: what is found toxic is dropped,
+    and most documents are not toxic.
 
     ``counts`` says how many documents each row stands for.
     """
-    scale = np.array([10.0, 1.0])
+    scale = gains.std(axis=0) + 1e-9
     x = np.column_stack([np.ones(len(gains)), gains / scale])
-    w = np.zeros(3)
+    w = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (counts * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(3)
-        w += np.linalg.solve(hessian, x.T @ (counts * (toxic - p)) - 1e-2 * w)
+        hessian = (x * (counts * p * (1 - p))[:, None]).T @ x + np.eye(len(w))
+        w += np.linalg.solve(hessian, x.T @ (counts * (toxic - p)) - w)
     z = x @ w
     order = np.argsort(-z, kind="stable")
     hits = np.cumsum((counts * toxic)[order])
-    f1 = 2 * hits / (np.cumsum(counts[order]) + hits[-1])
+    f_half = 1.25 * hits / (np.cumsum(counts[order]) + 0.25 * hits[-1])
     last_of_tie = np.append(np.diff(z[order]) != 0, True)
-    best = int(np.argmax(np.where(last_of_tie, f1, -1)))
+    best = int(np.argmax(np.where(last_of_tie, f_half, -1)))
     after = z[order[best + 1]] if best + 1 < len(z) else z[order[best]] - 1
     w[0] -= (z[order[best]] + after) / 2
-    return float(w[0]), float(w[1] / scale[0]), float(w[2] / scale[1])
+    return float(w[0]), *map(float, w[1:] / scale)
+
+
+def ordinary_dictionary(stretches: list[bytes]) -> bytes:
+    """What the stretches have most in common, or all of them if they are too few to train on."""
+    try:
+        trained = zstandard.train_dictionary(ORDINARY_BYTES, stretches, k=64, d=8).as_bytes()
+    except zstandard.ZstdError:
+        trained = b"".join(stretches)
+    return trained[-ORDINARY_BYTES:]
+
+
+def telling_segments(counted: DataFrame, toxic: int, ordinary: int) -> bytes:
+    """The word beginnings that mark toxic documents, most telling last; of each family of beginnings the best one.
+
+    ``counted`` has ``segment`` and the sampled documents of each class that
+    hold it; ``toxic`` and ``ordinary`` are the sizes of the classes. Beginnings
+    are ranked by their likelihood ratio against being equally common.
+    """
+
+    def likelihood(found: Column, size: Column | int, rate: Column) -> Column:
+        missing = F.lit(size) - found
+        return F.when(found > 0, found * F.log(rate)).otherwise(0.0) + F.when(missing > 0, missing * F.log(1 - rate)).otherwise(0.0)
+
+    t, o = F.col("toxic_docs"), F.col("ordinary_docs")
+    together = (t + o) / (toxic + ordinary)
+    ratio = 2 * (
+        likelihood(t, toxic, t / toxic) + likelihood(o, ordinary, o / ordinary)
+        - likelihood(t, toxic, together) - likelihood(o, ordinary, together)
+    )
+    chance = 2 * math.log(max(counted.count(), 2))
+    rows = (
+        counted.where((t >= LEAST_DOCS) & (t / toxic >= LEAST_RATIO * (o + 0.5) / ordinary))
+        .withColumn("ratio", ratio).where(F.col("ratio") > chance)
+        .orderBy(F.desc("ratio"), F.desc(F.length("segment")), "segment").limit(TOXIC_BYTES).collect()
+    )
+    chosen: list[str] = []
+    for row in rows:
+        if not any(row.segment.startswith(s) or s.startswith(row.segment) for s in chosen):
+            chosen.append(row.segment)
+    return "".join(reversed(chosen)).encode()[-TOXIC_BYTES:]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 6000) -> ToxicityModel:
@@ -113,7 +173,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 6000) -> T
     sample = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null"))
     sizes = dict(sample.groupBy("label").count().collect())
     if not sizes.get(0) or not sizes.get(1):
-        return ToxicityModel(b"", b"", (-30.0, 0.0, 0.0))
+        return ToxicityModel(b"", b"", (-30.0, *[0.0] * len(GAINS)))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: tuple[Counter, Counter] = (Counter(), Counter())
@@ -124,41 +184,33 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 6000) -> T
         rows += [(segment, 0, n) for segment, n in seen[0].items() if segment not in seen[1]]
         yield pd.DataFrame(rows, columns=["segment", "toxic_docs", "ordinary_docs"])
 
-    ratio = F.col("toxic_docs") / sizes[1] / ((F.col("ordinary_docs") + 0.5) / sizes[0])
-    segments = (
+    counted = saved(
         sample.select("text", "label")
         .mapInPandas(count, "segment string, toxic_docs long, ordinary_docs long")
         .groupBy("segment")
         .agg(F.sum("toxic_docs").alias("toxic_docs"), F.sum("ordinary_docs").alias("ordinary_docs"))
-        .where(F.col("toxic_docs") >= max(LEAST_DOCS, LEAST_SHARE * sizes[1]))
-        .where(ratio >= LEAST_RATIO)
-        .orderBy(F.desc(F.col("toxic_docs") * F.log(ratio)), F.desc(F.length("segment")), "segment")
-        .limit(TOXIC_BYTES)
-        .collect()
     )
-    toxic: list[bytes] = []
-    for row in segments:
-        segment = row.segment.encode()
-        if not any(segment in longer for longer in toxic) and sum(map(len, toxic)) < TOXIC_BYTES:
-            toxic.append(segment)
-    excerpts = (
-        sample.where("label = 0").orderBy(F.xxhash64("doc_id")).select(F.substring("text", 1, EXCERPT_CHARS))
-    ).take(ORDINARY_DOCS)
-    ordinary = b"".join(row[0].lower().encode() for row in excerpts)
-    model = ToxicityModel(b"".join(reversed(toxic)), ordinary, (0.0, 0.0, 0.0))
+    starts = F.sequence(F.lit(1), F.greatest(F.char_length("text"), F.lit(1)), F.lit(STRETCH_CHARS))
+    stretches = (
+        sample.where("label = 0").select("text", F.explode(starts).alias("start"))
+        .select(F.lower(F.substr("text", "start", F.lit(STRETCH_CHARS))).alias("stretch"))
+        .orderBy(F.xxhash64("stretch")).limit(STRETCHES).collect()
+    )
+    ordinary = ordinary_dictionary([row.stretch.encode() for row in stretches])
+    model = ToxicityModel(telling_segments(counted, sizes[1], sizes[0]), ordinary, ())
 
     def gains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = compression_gains(model, batch["text"].tolist())
-            yield batch[["label", "weight"]].assign(most=found[:, 0], share=found[:, 1])
+            yield pd.concat([batch[["label", "weight"]], pd.DataFrame(found, batch.index, GAINS)], axis=1)
 
     measured = (
         sample.select("text", "label", "weight")
-        .mapInPandas(gains, "label int, weight double, most double, share double")
+        .mapInPandas(gains, ", ".join(["label int", "weight double", *(f"{name} double" for name in GAINS)]))
         .toPandas()
     )
     weights = calibrate(
-        measured[["most", "share"]].to_numpy(), measured["label"].to_numpy(float), measured["weight"].to_numpy()
+        measured[GAINS].to_numpy(), measured["label"].to_numpy(float), measured["weight"].to_numpy()
     )
     return ToxicityModel(model.toxic, model.ordinary, weights)
 
