@@ -32,6 +32,15 @@ def confusion_counts(df: DataFrame, label: str, prediction: str) -> DataFrame:
     )
 
 
+def title_counts(positives: str, negatives: str, prediction: str) -> list[Column]:
+    """Sums of the four cells where each row stands for so many positive and negative ones of one prediction."""
+
+    def cell(rows: str, predicted: int, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(prediction) == predicted, F.col(rows))), F.lit(0)).cast("long").alias(name)
+
+    return [cell(negatives, 0, "tn"), cell(negatives, 1, "fp"), cell(positives, 0, "fn"), cell(positives, 1, "tp")]
+
+
 def rate_columns() -> list[Column]:
     tn, fp, fn, tp = (F.col(c) for c in COUNT_COLUMNS)
     return [
