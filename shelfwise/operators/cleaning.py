@@ -7,6 +7,7 @@ repeated row is a row of its own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -61,17 +62,16 @@ def keep_classes(df: DataFrame, label: str = LABEL, classes: tuple[float, ...] =
 REQUIRED = (TITLE, AUTHOR, RATING, LABEL)
 
 
-def clean(df: DataFrame) -> DataFrame:
+def clean(df: DataFrame, required: Sequence[str] = REQUIRED) -> DataFrame:
     """The clean rows of a raw rating table, rating and label as doubles.
 
-    Only the four required columns are checked, with plain null tests, so a
+    Only the required columns are checked, with plain null tests, so a
     job that needs a few columns reads only those from the scan and the null
-    tests reach the Parquet reader.
+    tests reach the Parquet reader. ``required`` holds at least the label.
     """
-    typed = cast_numbers(df)
-    return typed.filter(
-        F.col(TITLE).isNotNull() & F.col(AUTHOR).isNotNull() & F.col(RATING).isNotNull() & F.col(LABEL).isin(0, 1)
-    )
+    typed = cast_numbers(df, tuple(c for c in (RATING, LABEL) if c in required))
+    filled = [F.col(c).isNotNull() for c in required if c != LABEL]
+    return typed.filter(reduce(Column.__and__, [*filled, F.col(LABEL).isin(0, 1)]))
 
 
 def rejection_reason() -> Column:

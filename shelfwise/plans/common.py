@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.operators.cleaning import clean
+from shelfwise.operators import metrics as M
+from shelfwise.operators.cleaning import LABEL, REQUIRED, TITLE, clean
 from shelfwise.session import data_key, work_dir
+from shelfwise.sources.csv import csv_header, read_csv
 from shelfwise.sources.tables import read_table
 
 
@@ -19,6 +24,36 @@ def clean_table(spark: SparkSession, data_dir: str, table: str = "book_ratings")
     return clean(read_table(spark, data_dir, table))
 
 
+class MissingColumns(ValueError):
+    """A file lacks columns that a job needs; ``columns`` names them."""
+
+    def __init__(self, path: str, columns: list[str]) -> None:
+        super().__init__(f"{path} has no column {', '.join(columns)}")
+        self.columns = columns
+
+
+def labelled_file(spark: SparkSession, path: str, required: Sequence[str] = (TITLE, LABEL)) -> DataFrame:
+    """The clean rows of labelled CSV files, columns found by header name, in any order and among others.
+
+    Author and rating must be filled in where the file has them. A missing
+    ``required`` column raises :class:`MissingColumns`.
+    """
+    header = csv_header(spark, path)
+    missing = [c for c in required if c not in header]
+    if missing:
+        raise MissingColumns(path, missing)
+    present = [c for c in REQUIRED if c in header]
+    return clean(read_csv(spark, path, ", ".join(f"{c} string" for c in present)), present)
+
+
+def measured(scored: DataFrame, **names: str | int) -> DataFrame:
+    """Confusion counts and rates of scored rows in one row, after ``names`` as columns and the number of rows."""
+    rows = sum((F.col(c) for c in M.COUNT_COLUMNS), F.lit(0)).cast("long").alias("test_rows")
+    return M.binary_metrics(scored, LABEL, "prediction").select(
+        *[F.lit(value).alias(name) for name, value in names.items()], rows, *M.COUNT_COLUMNS, *M.RATE_COLUMNS
+    )
+
+
 # Reference SQL (DuckDB) fragments: the numeric reading of rating and label
 # text, and the clean rows of a rating table.
 NUMBER_SQL = (

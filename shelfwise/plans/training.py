@@ -17,13 +17,12 @@ from shelfwise.functions.hashing import is_held_out
 from shelfwise.functions.values import label_name, normalized_kind, utc_day
 from shelfwise.operators import metrics as M
 from shelfwise.operators import models as ML
-from shelfwise.operators.cleaning import INDEX, LABEL, TITLE, clean
+from shelfwise.operators.cleaning import INDEX, LABEL, TITLE
 from shelfwise.operators.features import feature_model, model_terms, vocabulary, vocabulary_terms
 from shelfwise.operators.requests import first_arrivals
 from shelfwise.plans import store
-from shelfwise.plans.common import clean_table, output_dir
+from shelfwise.plans.common import clean_table, labelled_file, output_dir
 from shelfwise.plans.text import feature_stages, with_tokens
-from shelfwise.sources.csv import read_csv
 from shelfwise.sources.models import load_model, save_model
 from shelfwise.sources.tables import read_table
 
@@ -111,20 +110,16 @@ def gbt_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(INDEX, ML.margin().alias("margin"), ML.p1().alias("p1"), "prediction")
 
 
-# Columns of a labelled test file written as CSV (the sample that prepare_corpus exports).
-TEST_CSV_SCHEMA = "user_id bigint, isbn string, book_title string, book_author string, book_rating string, should_read string"
-
-
 def evaluation(spark: SparkSession, data_dir: str, kind: str, test_csv: str | None = None) -> DataFrame:
     """Confusion counts and rates of a saved model on clean labelled rows.
 
     The rows are the ``test_ratings`` table, or the labelled CSV file(s) at
-    ``test_csv`` when given.
+    ``test_csv`` when given, which need only a title and a label.
     """
     if test_csv is None:
         rows = clean_table(spark, data_dir, "test_ratings")
     else:
-        rows = clean(read_csv(spark, test_csv, TEST_CSV_SCHEMA))
+        rows = labelled_file(spark, test_csv)
     scored = saved_model(spark, data_dir, kind).transform(rows)
     return M.binary_metrics(scored, LABEL, "prediction")
 

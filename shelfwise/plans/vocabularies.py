@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import is_held_out
 from shelfwise.functions.values import trimmed
-from shelfwise.operators import metrics as M
 from shelfwise.operators import models as ML
 from shelfwise.operators.cleaning import LABEL, TITLE
 from shelfwise.operators.features import (
     DEFAULT_MIN_DF, DEFAULT_VOCAB_SIZE, WORDS, feature_model, term_stats, vocabulary_terms,
 )
 from shelfwise.plans import store
-from shelfwise.plans.common import clean_table, output_dir
+from shelfwise.plans.common import clean_table, measured, output_dir
 from shelfwise.plans.text import with_tokens
 from shelfwise.plans.training import BOOSTED, KINDS, estimator
 from shelfwise.session import data_key
@@ -64,14 +63,6 @@ def _fit_on_tokens(stages: PipelineModel, kind: str, train: DataFrame) -> tuple[
     return PipelineModel([stages.stages[0], *after_tokens.stages]), after_tokens
 
 
-def measured(scored: DataFrame, **names: str | int) -> DataFrame:
-    """Confusion counts and rates of scored rows in one row, after ``names`` as columns and the number of rows."""
-    rows = sum((F.col(c) for c in M.COUNT_COLUMNS), F.lit(0)).cast("long").alias("test_rows")
-    return M.binary_metrics(scored, LABEL, "prediction").select(
-        *[F.lit(value).alias(name) for name, value in names.items()], rows, *M.COUNT_COLUMNS, *M.RATE_COLUMNS
-    )
-
-
 def stop_word_list_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stop-word list serves the boosted model best, measured on held-out titles; ``(none)`` removes nothing.
 

@@ -46,6 +46,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of CSV files."""
+    return spark.read.options(**READ_OPTIONS).csv(path).columns
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read CSV files with a header; without a schema, types are inferred.
 

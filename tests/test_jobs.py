@@ -170,7 +170,8 @@ def test_evaluate_the_exported_test_file(spark, sf001):
 
     text.prepare_corpus(spark, sf001)
     path = output_dir(spark, sf001, "test_sample_csv")
-    n = clean(read_csv(spark, path, training.TEST_CSV_SCHEMA)).count()
+    columns = "book_title string, book_author string, book_rating string, should_read string"
+    n = clean(read_csv(spark, path, columns)).count()
     for job in (training.rf_evaluate, training.gbt_evaluate):
         r = job(spark, sf001, test_csv=path).collect()[0]
         assert r.tn + r.fp + r.fn + r.tp == n
