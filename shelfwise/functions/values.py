@@ -27,9 +27,13 @@ def trimmed(c: Column | str) -> Column:
 
 
 def parse_number(c: Column | str) -> Column:
-    """Text trimmed of white space and read as a double; anything that is not a decimal number is null."""
-    t = trimmed(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    """Text trimmed of white space and read as a double; anything that is not a decimal number is null.
+
+    Most values are numbers as they are, and only the others are trimmed.
+    """
+    raw = F.col(c) if isinstance(c, str) else c
+    t = trimmed(raw)
+    return F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast("double")).when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def parse_integer(c: Column | str) -> Column:

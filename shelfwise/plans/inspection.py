@@ -9,9 +9,9 @@ from shelfwise.functions.text import tokens
 from shelfwise.operators import metrics as M
 from shelfwise.operators import models as ML
 from shelfwise.operators import treedump as T
-from shelfwise.operators.cleaning import LABEL, TITLE
+from shelfwise.operators.cleaning import TITLE
 from shelfwise.operators.restored import restored_prediction, restored_trees
-from shelfwise.plans.common import clean_table
+from shelfwise.plans.common import clean_table, titles_with_labels
 from shelfwise.plans.text import entries, feature_stages
 from shelfwise.plans.training import KINDS, nodes_of, saved_model
 from shelfwise.sources.tables import read_table
@@ -20,13 +20,6 @@ from shelfwise.sources.tables import read_table
 LEAST_EFFECT = 1e-9
 
 
-def titles_with_labels(rows: DataFrame) -> DataFrame:
-    """Each distinct title once, with how many of its clean rows carry either label: ``positives``, ``negatives``."""
-    return rows.groupBy(TITLE).agg(
-        F.count_if(F.col(LABEL) == 1).alias("positives"), F.count_if(F.col(LABEL) == 0).alias("negatives")
-    )
-
-
 def restored_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest complete dump of either model kind, rebuilt as a model and evaluated on the clean test rows.
 

@@ -314,11 +314,13 @@ def _holdout(spark: SparkSession, data_dir: str, make_estimator) -> DataFrame:
     return sizes.crossJoin(metrics)
 
 
-def _held_out_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, PipelineModel]]:
+def held_out_models(
+    spark: SparkSession, data_dir: str, min_df: int = HOLDOUT_MIN_DF
+) -> tuple[DataFrame, dict[str, PipelineModel]]:
     """The held-out side of the corpus, and both models trained on the other side with one vocabulary."""
     rows = clean_table(spark, data_dir).withColumn("_test", is_held_out(F.col(TITLE)))
     train, test = rows.filter(~F.col("_test")), rows.filter(F.col("_test"))
-    stages = feature_model(TITLE, vocabulary_terms(vocabulary(with_tokens(train), min_df=HOLDOUT_MIN_DF)))
+    stages = feature_model(TITLE, vocabulary_terms(vocabulary(with_tokens(train), min_df=min_df)))
     forest = ML.fit(stages, ML.forest(num_trees=5, max_depth=5, impurity="gini", seed=42), train)
     boosted = ML.fit(stages, ML.boosted(max_iter=5, max_depth=3, step_size=0.1, seed=42), train)
     return test, {"rf": forest, "gbt": boosted}
@@ -331,7 +333,7 @@ def held_out_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike the test file, the held-out side shares no title with the training
     rows, so the comparison is not flattered by memorised titles.
     """
-    test, models = _held_out_models(spark, data_dir)
+    test, models = held_out_models(spark, data_dir)
     stages = PipelineModel(models["rf"].stages[:-1])
     return _compare(stages.transform(test), list(models.items()), "model")
 
@@ -362,7 +364,7 @@ def tuned_threshold_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     The models learn from the other side of the title-hash split. They are
     saved with their feature stages, and their thresholds in a table beside them.
     """
-    held_out, models = _held_out_models(spark, data_dir)
+    held_out, models = held_out_models(spark, data_dir)
     results, thresholds = [], []
     for name, fitted in models.items():
         model = store.put(spark, data_dir, f"tuned_{name}", fitted)
