@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.shipping import ship_by_value
-from shelfwise.llm.tables import saved
+from shelfwise.llm.tables import put_back, saved, set_aside
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
@@ -70,11 +70,11 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     )
     shared = saved(lines.groupBy("line").count().where(F.col("count") >= min_docs).select("line"))
     per_row = saved(lines.join(shared, "line").groupBy("row_key").agg(F.collect_set("line").alias("shared_lines")))
-    keyed = docs.drop("n_lines", "n_dropped").withColumn("row_key", row_key)
+    keyed = set_aside(docs, "doc_id", "text").withColumn("row_key", row_key)
     # Most documents of a large corpus share some line, so both sides are dealt by key at every size.
-    return (
+    rebuilt = (
         keyed.join(per_row.hint("merge"), "row_key", "left")
         .withColumn("rebuilt", rebuild("text", "shared_lines"))
         .withColumns({name: F.col(f"rebuilt.{name}") for name in ("text", "n_lines", "n_dropped")})
-        .drop("row_key", "shared_lines", "rebuilt")
     )
+    return put_back(rebuilt, docs.columns, ("doc_id", "text"), ("n_lines", "n_dropped"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.tables import put_back, set_aside
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -62,7 +64,7 @@ def mix_sources(docs: DataFrame, seed: int = 17, share: float = 1.5, max_repeat:
     Sizes combine before their shuffle, so a source with most rows is no
     hotter than any other. The table of sources joins back by Spark's choice.
     """
-    sized = docs.drop("size", "source_size", "target", "copies").withColumn(
+    sized = set_aside(docs, "doc_id", "text", "source").withColumn(
         "size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     )
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -71,12 +73,12 @@ def mix_sources(docs: DataFrame, seed: int = 17, share: float = 1.5, max_repeat:
     # Drawn before the join, so that a text no one asks for isn't carried through it.
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", F.xxhash64("text")), 11) / float(1 << 53)
     copies = F.floor(rate) + (F.col("mixing_draw") < rate - F.floor(rate)).cast("long")
-    return (
+    mixed = (
         sized.withColumn("mixing_draw", draw)
         .join(targets, F.col("source").eqNullSafe(F.col("mixed_source")), "left")
         .withColumn("copies", copies)
-        .drop("mixed_source", "mixing_draw")
     )
+    return put_back(mixed, docs.columns, ("doc_id", "text", "source"), ("size", "source_size", "target", "copies"))
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from shelfwise.functions.shipping import ship_by_value
 from shelfwise.llm import shingles
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.shingles import mix, shingle_sets
-from shelfwise.llm.tables import saved
+from shelfwise.llm.tables import put_back, saved, set_aside
 
 # Signature slots (a prime, so that a step through them visits each) and how they form bands.
 SLOTS = 127
@@ -54,6 +54,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     ``1 - (1 - s**5)**25`` for similarity ``s`` (0.99994 at 0.8, 0.9999996 at
     0.85), and groups of copies have many such links.
     """
+    return _grouped(docs, shingle_words, percent).drop("text_key")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The groups, with ``text_key``, a hash of each row's text."""
     for module in (__name__, shingles.__name__):
         ship_by_value(module)
 
@@ -89,6 +94,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return signed.join(named, "node", "left").select(
         "doc_id",
+        "text_key",
         "n_shingles",
         component.alias("component_id"),
         F.col("doc_id").eqNullSafe(component).alias("kept"),
@@ -99,19 +105,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     """One document of each group of near duplicates, with all its columns.
 
     Documents without words stay. Rows with a null ``doc_id`` are told apart by
-    their text. Of rows that repeat a ``doc_id`` one stays.
+    their text. Of rows equal in ``doc_id`` and text one stays; rows that only
+    share a ``doc_id`` are documents of their own.
     """
     key = F.coalesce("doc_id", -F.shiftrightunsigned(F.xxhash64("text"), 1) - 1)
-    keyed = docs.withColumn("near_duplicate_key", key)
-    found = near_duplicates(
-        keyed.select(F.col("near_duplicate_key").alias("doc_id"), "text"), shingle_words, percent
-    )
-    keep = saved(found.where("kept").select(F.col("doc_id").alias("near_duplicate_key")).distinct())
-    return (
-        keyed.join(keep.hint("merge"), "near_duplicate_key", "left_semi")
-        .dropDuplicates(["near_duplicate_key"])
-        .drop("near_duplicate_key")
-    )
+    keyed = set_aside(docs, "doc_id", "text").withColumns({"row_id": key, "text_key": F.xxhash64("text")})
+    found = _grouped(keyed.select(F.col("row_id").alias("doc_id"), "text"), shingle_words, percent)
+    keep = saved(found.where("kept").select(F.col("doc_id").alias("row_id"), "text_key").distinct())
+    kept = keyed.join(keep.hint("merge"), ["row_id", "text_key"], "left_semi").dropDuplicates(["row_id", "text_key"])
+    return put_back(kept, docs.columns, ("doc_id", "text"))
 
 
 def super_min_hash(sets: list[np.ndarray]) -> np.ndarray:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwise.functions.shipping import ship_by_value
-from shelfwise.llm.tables import saved
+from shelfwise.llm.tables import put_back, saved, set_aside
 
-# Ranks within a length are counted in this many parts.
+# Ranks within a length are counted in this many parts, unless its pieces are full.
 RANK_PARTS = 64
 # Pieces that leave a task together, so that it holds few ids at a time.
 PIECES_AT_ONCE = 500
@@ -138,11 +138,14 @@ def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:
 
     The driver sees one count per length. Pieces of a length are interchangeable,
     so a piece's rank within its length finds its place: ranks are counted in
-    parts, which keeps a length that most pieces share from being one task.
+    parts, which keeps a length that most pieces share from being one task. Full
+    pieces, most of a corpus of long documents, have a part per task that wrote
+    them, so that parts don't grow with the corpus.
     """
-    dealt = saved(
-        pieces.drop("sequence_id", "offset").withColumn("piece_row", F.monotonically_increasing_id())
-    ).withColumn("rank_part", F.col("piece_row") % RANK_PARTS)
+    numbered = saved(set_aside(pieces, "length").withColumn("piece_row", F.monotonically_increasing_id()))
+    # The upper bits of a row's number say which task wrote it.
+    part = F.when(F.col("length") == length, F.shiftright("piece_row", 33)).otherwise(F.col("piece_row") % RANK_PARTS)
+    dealt = numbered.withColumn("rank_part", part)
     counts = dealt.groupBy("length", "rank_part").count().orderBy("length", "rank_part").collect()
     histogram: Counter = Counter()
     before = []
@@ -171,12 +174,12 @@ def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:
     rank = F.col("rank_before") + F.row_number().over(within) - 1
     run = F.element_at(F.filter("runs", lambda r: (r.first_rank <= F.col("rank")) & (F.col("rank") < r.end_rank)), 1)
     place = F.col("rank") - F.col("run.first_rank")
-    return (
+    placed_pieces = (
         dealt.join(F.broadcast(ranks), ["length", "rank_part"])
         .withColumn("rank", rank)
         .join(F.broadcast(runs), "length")
         .withColumn("run", run)
         .withColumn("sequence_id", F.col("run.first_sequence") + F.floor(place / F.col("run.times")))
         .withColumn("offset", F.col("run.first_offset") + place % F.col("run.times") * F.col("length"))
-        .drop("piece_row", "rank_part", "rank_before", "rank", "runs", "run")
     )
+    return put_back(placed_pieces, pieces.columns, ("length",), ("sequence_id", "offset"))

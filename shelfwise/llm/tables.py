@@ -21,6 +21,18 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_aside(df: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, and all others inside one struct, ``others``, where no name of theirs can clash."""
+    others = [F.col(f"`{c}`") for c in df.columns if c not in used]
+    return df.select(*used, F.struct(*(others or [F.lit(0).alias("none")])).alias("others"))
+
+
+def put_back(df: DataFrame, columns: list[str], used: tuple[str, ...], added: tuple[str, ...] = ()) -> DataFrame:
+    """The original ``columns``, of which ``used`` were not set aside, and then the ``added`` ones, which replace theirs."""
+    kept = [F.col(c) if c in used else F.col("others").getField(c).alias(c) for c in columns if c not in added]
+    return df.select(*kept, *added)
+
+
 def crc32_remainder(key: Column, divisor: int) -> Column:
     """CRC-32 of ``key`` as text, modulo ``divisor``; null for a null key."""
     return F.crc32(key.cast("string").cast("binary")) % divisor
