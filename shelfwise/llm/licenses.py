@@ -52,12 +52,6 @@ TEMPLATES = {
         THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
         ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
     """,
-    "cc-by": """
-        This work is licensed under a Creative Commons Attribution 4.0 International License.
-
-        To view a copy of this license, visit http://creativecommons.org/licenses/by/4.0/ or send a letter to
-        Creative Commons, PO Box 1866, Mountain View, CA 94042, USA.
-    """,
     "gpl": """
         This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
         Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
@@ -109,6 +103,31 @@ TEMPLATES = {
         https://mozilla.org/MPL/2.0/.
     """,
 }
+# Creative Commons notices differ in the name of the licence and in its address.
+CREATIVE_COMMONS = {
+    "by": "Attribution",
+    "by-nc": "Attribution-NonCommercial",
+    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+    "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "by-nd": "Attribution-NoDerivatives",
+    "by-sa": "Attribution-ShareAlike",
+}
+TEMPLATES |= {
+    f"cc-{code}": f"""
+        This work is licensed under a Creative Commons {name} 4.0 International License.
+
+        To view a copy of this license, visit http://creativecommons.org/licenses/{code}/4.0/ or send a letter to
+        Creative Commons, PO Box 1866, Mountain View, CA 94042, USA.
+    """
+    for code, name in CREATIVE_COMMONS.items()
+}
+# The notices of the lesser and the Affero licence are worded like that of the general one.
+TEMPLATES["lgpl"] = TEMPLATES["gpl"].replace("General", "Lesser General").replace("program", "library")
+TEMPLATES["agpl"] = TEMPLATES["gpl"].replace("General", "Affero General")
+# Words that make another licence of a notice if they stand in it and it doesn't hold them.
+QUALIFIERS = frozenset(
+    b"affero lesser library noncommercial nc noderivatives noderivs nd sharealike sa".split()
+)
 # Words a match must have to count, and words that may lie between two matches of one span.
 LEAST_MATCH = 5
 WIDEST_GAP = 8
@@ -251,28 +270,49 @@ class LicenseAutomaton:
         close(previous)
         return places, matches
 
-    def spans(self, matches: list[tuple[int, int, int, int]]) -> list[tuple[int, int, str, float]]:
-        """Quotes of notices, as (start, end, label, share of the notice covered).
+    def spans(self, matches: list[tuple[int, int, int, int]], words: list[bytes]) -> list[tuple[int, int, str, float]]:
+        """Quotes of notices in ``words``, as (start, end, label, share of the notice covered).
 
         A quote joins matches of one notice that lie in order and near each
-        other, and covers at least ``LEAST_COVERED`` of one of its passages.
+        other, and covers at least ``LEAST_COVERED`` of one of its passages. A
+        notice of another licence or version isn't quoted, however much of the
+        wording is the same. Where quotes overlap, the one of most words counts.
         """
         chains: list[tuple[list[int], set[int]]] = []
         open_chains: dict[int, tuple[list[int], set[int]]] = {}
+        changed: set[int] = set()
         for start, end, text, place in sorted(matches):
             places = range(place, place + end - start + 1)
             chain, covered = open_chains.get(text, (None, set()))
             if chain and start - chain[1] <= WIDEST_GAP + 1 and places.stop > chain[3]:
+                if self._changes(text, chain[3], words[chain[1] + 1 : start]):
+                    changed.add(id(chain))
                 covered.update(places)
                 chain[1], chain[3] = max(end, chain[1]), places.stop
             else:
                 open_chains[text] = [start, end, text, places.stop], set(places)
                 chains.append(open_chains[text])
-        return [
-            (start, end, self.labels[text], len(covered) / len(self.texts[text]))
-            for (start, end, text, _), covered in chains
-            if any(len(covered.intersection(p)) >= LEAST_COVERED * len(p) for p in self.passages[text])
+        quotes = [
+            (len(covered), len(covered) / len(self.texts[text]), start, end, self.labels[text])
+            for chain, covered in chains
+            for start, end, text, stop in [chain]
+            if id(chain) not in changed and not self._changes(text, stop, words[end + 1 : end + 2])
+            and any(len(covered.intersection(p)) >= LEAST_COVERED * len(p) for p in self.passages[text])
         ]
+        kept: list[tuple[int, int, str, float]] = []
+        for _, share, start, end, label in sorted(quotes, key=lambda q: (-q[0], -q[1], q[2:])):
+            if all(end < other[0] or other[1] < start for other in kept):
+                kept.append((start, end, label, share))
+        return sorted(kept)
+
+    def _changes(self, text: int, place: int, found: list[bytes]) -> bool:
+        """Whether ``found``, where a notice goes on at ``place``, names another licence, or another version if its label has one."""
+        if not found:
+            return False
+        wanted = self.texts[text][place : place + 1]
+        versioned = any(c.isdigit() for c in self.labels[text])
+        other_version = versioned and wanted and wanted[0].isdigit() and found[0].isdigit() and found[0] != wanted[0]
+        return bool(other_version) or not QUALIFIERS.isdisjoint(found)
 
 
 def scan_licenses(
@@ -301,7 +341,7 @@ def scan_licenses(
             words = words_of(text)
             places, matches = automaton.scan(words)
             found = [(at, at + len(automaton.texts[p]) - 1, automaton.labels[p]) for at, p in places]
-            rows.append((len(words), found, automaton.spans(matches)))
+            rows.append((len(words), found, automaton.spans(matches, words)))
         return pd.DataFrame(rows, columns=["n_words", "phrases", "spans"])
 
     return docs.withColumn("licenses", scan("text"))

@@ -153,16 +153,42 @@ def test_a_quoted_notice_is_one_span(spark):
     assert [(s.start, s.end, s.label) for s in row.spans] == [(1, len(words_of(text)) - 1, "apache-2.0")]
 
 
+def quotes(automaton: LicenseAutomaton, text: str) -> list[tuple]:
+    words = words_of(text)
+    return automaton.spans(automaton.scan(words)[1], words)
+
+
 def test_any_passage_of_a_notice_gives_its_label():
     automaton = LicenseAutomaton(PHRASES, TEMPLATES)
     for label, notice in TEMPLATES.items():
-        (whole,) = automaton.spans(automaton.scan(words_of(notice))[1])
+        (whole,) = quotes(automaton, notice)
         assert whole == (0, len(words_of(notice)) - 1, label, 1.0)
         for passage in notice.split("\n\n"):
-            found = automaton.spans(automaton.scan(words_of(passage))[1])
+            found = quotes(automaton, passage)
             assert [s[2] for s in found] == [label] and found[0][3] < 1
     conditions = "Redistributions of source code must retain the above copyright notice, this list of conditions"
-    assert [s[2] for s in automaton.spans(automaton.scan(words_of(conditions))[1])] == ["bsd"]
+    assert [s[2] for s in quotes(automaton, conditions)] == ["bsd"]
+
+
+def test_restricted_licences_are_not_called_free(spark):
+    commons = "This work is licensed under a Creative Commons {} International License."
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation"
+    apache = "Licensed under the Apache License, Version {}; you may not use this file except in compliance with the License."
+    wanted = {
+        commons.format("Attribution 4.0"): ["cc-by"],
+        commons.format("Attribution-NonCommercial-NoDerivatives 4.0"): ["cc-by-nc-nd"],
+        commons.format("Attribution-ShareAlike 4.0"): ["cc-by-sa"],
+        commons.format("Attribution-NoDerivs-NonCommercial 1.0"): [],
+        gnu.format("General"): ["gpl"],
+        gnu.format("Lesser General"): ["lgpl"],
+        gnu.format("Affero General"): ["agpl"],
+        apache.format("2.0"): ["apache-2.0"],
+        apache.format("1.1"): [],
+    }
+    docs = spark.createDataFrame([(t,) for t in wanted], "text string")
+    found = {r.text: r.licenses for r in scan_licenses(docs).collect()}
+    assert {text: [s.label for s in l.spans] for text, l in found.items()} == wanted
+    assert [p.label for p in found[gnu.format("Lesser General")].phrases] == ["gpl"]
 
 
 def test_everyday_sentences_quote_no_notice(spark):
