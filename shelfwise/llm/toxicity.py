@@ -152,10 +152,13 @@ def telling_segments(counted: DataFrame, toxic: int, ordinary: int) -> bytes:
         .withColumn("ratio", ratio).where(F.col("ratio") > chance)
         .orderBy(F.desc("ratio"), F.desc(F.length("segment")), "segment").limit(TOXIC_BYTES).collect()
     )
-    chosen: list[str] = []
+    chosen: dict[str, None] = {}
+    starts: set[str] = set()
     for row in rows:
-        if not any(row.segment.startswith(s) or s.startswith(row.segment) for s in chosen):
-            chosen.append(row.segment)
+        own = {row.segment[:n] for n in range(1, len(row.segment) + 1)}
+        if row.segment not in starts and own.isdisjoint(chosen):
+            chosen[row.segment] = None
+            starts |= own
     return "".join(reversed(chosen)).encode()[-TOXIC_BYTES:]
 
 
