@@ -23,6 +23,7 @@ WINDOW_BYTES = 64
 SEGMENT_CHARS = range(5, 11)
 # A beginning marks toxic language if it is so many times likelier there, in so many documents at least, and by more
 # than chance would give the luckiest of all beginnings. How often it occurs doesn't matter, so rare languages count.
+# Having it in two words or more is weighed apart: ordinary texts use many a toxic stem once, but seldom again.
 LEAST_RATIO = 8.0
 LEAST_DOCS = 3
 TOXIC_BYTES = 16_384
@@ -31,8 +32,9 @@ ORDINARY_BYTES = 32_768
 STRETCHES = 8192
 STRETCH_CHARS = 500
 
-# What is measured of a text's windows.
-GAINS = ["mean", "most", "share_of_2", "share_of_3", "number_of_2", "number_of_3"]
+# What is measured of a text's windows, as logarithms: how many gain so many bytes at least, the largest gain, and how
+# many windows there are.
+GAINS = ["gain_1", "gain_2", "gain_3", "largest", "windows"]
 
 _WORD = re.compile(r"\w+")
 
@@ -46,8 +48,19 @@ class ToxicityModel:
     weights: tuple[float, ...]
 
 
-def word_beginnings(text: str) -> set[str]:
-    return {f" {w} "[:n] for w in set(_WORD.findall(text.lower())) for n in SEGMENT_CHARS if len(w) >= n - 2}
+def word_beginnings(text: str) -> set[tuple[str, int]]:
+    """The beginnings of a text's words, each with 1, and with 2 as well if at least two words have it."""
+    words = Counter(_WORD.findall(text.lower()))
+    found: set[tuple[str, int]] = set()
+    for word, times in words.items():
+        for n in SEGMENT_CHARS:
+            if len(word) < n - 2:
+                break
+            segment = f" {word} "[:n]
+            if times > 1 or (segment, 1) in found:
+                found.add((segment, 2))
+            found.add((segment, 1))
+    return found
 
 
 def windows(text: str | None) -> Iterator[bytes]:
@@ -61,12 +74,13 @@ def windows(text: str | None) -> Iterator[bytes]:
 
 
 def compression_gains(model: ToxicityModel, texts: list[str | None]) -> np.ndarray:
-    """Per text: the mean and the largest gain of its windows, and shares and numbers (as logarithms) of gaining ones.
+    """What ``GAINS`` lists, per text.
 
     A window's gain is by how much the toxic dictionary compresses it better
     than the ordinary one. The toxic dictionary is the ordinary one with toxic
-    segments in front, so text without them compresses alike. The search is
-    deep enough to reach them past ordinary words with the same start.
+    segments in front, so text without them compresses alike: only windows with
+    a word that starts like a segment are compressed. The search is deep enough
+    to reach segments past ordinary words with the same start.
     """
     settings = zstandard.ZstdCompressionParameters(
         window_log=17, chain_log=17, hash_log=17, search_log=6, min_match=5, target_length=32,
@@ -78,14 +92,13 @@ def compression_gains(model: ToxicityModel, texts: list[str | None]) -> np.ndarr
         dictionary.precompute_compress(compression_params=settings)
         compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress)
     ordinary, toxic = compressors
+    starts = sorted({re.escape(start) for start in re.findall(rb" [^ ]{4}| [^ ]+ ", model.toxic)})
+    telling = re.compile(b"|".join(starts) or rb"(?!)").search
     gains = np.zeros((len(texts), len(GAINS)))
     for i, text in enumerate(texts):
-        found = np.array([len(ordinary(window)) - len(toxic(window)) for window in windows(text)])
-        if len(found):
-            some, more = (found >= 2).sum(), (found >= 3).sum()
-            mean = np.maximum(found, 0).mean()
-            gains[i] = mean, min(found.max(), 24), some / len(found), more / len(found), np.log1p(some), np.log1p(more)
-    return gains
+        found = np.array([len(ordinary(w)) - len(toxic(w)) if telling(w) else 0 for w in windows(text)])
+        gains[i] = (found >= 1).sum(), (found >= 2).sum(), (found >= 3).sum(), max(found.max(initial=0), 0), len(found)
+    return np.log1p(gains)
 
 
 def probabilities(weights: tuple[float, ...], gains: np.ndarray) -> np.ndarray:
@@ -94,10 +107,11 @@ def probabilities(weights: tuple[float, ...], gains: np.ndarray) -> np.ndarray:
 
 
 def calibrate(gains: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, ...]:
-    """Logistic weights whose score 0.5 lies where F0.5 on the given labels is highest.
+    """Logistic weights whose score 0.5 lies where the expected F0.5 is highest.
 
     F0.5 counts precision for more than recall: what is found toxic is dropped,
-    and most documents are not toxic.
+    and most documents are not toxic. It is expected from the fitted
+    probabilities, since single rows of a small sample would move the decision.
 
     ``counts`` says how many documents each row stands for.
     """
@@ -110,7 +124,7 @@ def calibrate(gains: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple
         w += np.linalg.solve(hessian, x.T @ (counts * (toxic - p)) - w)
     z = x @ w
     order = np.argsort(-z, kind="stable")
-    hits = np.cumsum((counts * toxic)[order])
+    hits = np.cumsum((counts / (1 + np.exp(-np.clip(z, -30, 30))))[order])
     f_half = 1.25 * hits / (np.cumsum(counts[order]) + 0.25 * hits[-1])
     last_of_tie = np.append(np.diff(z[order]) != 0, True)
     best = int(np.argmax(np.where(last_of_tie, f_half, -1)))
@@ -119,8 +133,15 @@ def calibrate(gains: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple
     return float(w[0]), *map(float, w[1:] / scale)
 
 
-def ordinary_dictionary(stretches: list[bytes]) -> bytes:
-    """What the stretches have most in common, or all of them if they are too few to train on."""
+def ordinary_dictionary(texts: list[str], toxic: list[str]) -> bytes:
+    """What ordinary texts have most in common, or all of them if they are too few to train on.
+
+    Words that begin like a ``toxic`` segment are left out: ordinary texts use
+    some of them too, and the toxic dictionary would gain nothing on them.
+    """
+    words = [re.escape(segment.rstrip()) + ("(?= )" if segment.endswith(" ") else r"\w*") for segment in toxic]
+    telling = re.compile("|".join(words) or r"(?!)")
+    stretches = [telling.sub("", f" {' '.join(_WORD.findall(text.lower()))} ").encode() for text in texts]
     try:
         trained = zstandard.train_dictionary(ORDINARY_BYTES, stretches, k=64, d=8).as_bytes()
     except zstandard.ZstdError:
@@ -128,11 +149,11 @@ def ordinary_dictionary(stretches: list[bytes]) -> bytes:
     return trained[-ORDINARY_BYTES:]
 
 
-def telling_segments(counted: DataFrame, toxic: int, ordinary: int) -> bytes:
+def telling_segments(counted: DataFrame, toxic: int, ordinary: int) -> list[str]:
     """The word beginnings that mark toxic documents, most telling last; of each family of beginnings the best one.
 
-    ``counted`` has ``segment`` and the sampled documents of each class that
-    hold it; ``toxic`` and ``ordinary`` are the sizes of the classes. Beginnings
+    ``counted`` has ``segment``, ``times`` and the sampled documents of each
+    class that hold it in so many words at least; ``toxic`` and ``ordinary`` are the sizes of the classes. Beginnings
     are ranked by their likelihood ratio against being equally common.
     """
 
@@ -150,6 +171,7 @@ def telling_segments(counted: DataFrame, toxic: int, ordinary: int) -> bytes:
     rows = (
         counted.where((t >= LEAST_DOCS) & (t / toxic >= LEAST_RATIO * (o + 0.5) / ordinary))
         .withColumn("ratio", ratio).where(F.col("ratio") > chance)
+        .groupBy("segment").agg(F.max("ratio").alias("ratio"))
         .orderBy(F.desc("ratio"), F.desc(F.length("segment")), "segment").limit(TOXIC_BYTES).collect()
     )
     chosen: dict[str, None] = {}
@@ -159,7 +181,7 @@ def telling_segments(counted: DataFrame, toxic: int, ordinary: int) -> bytes:
         if row.segment not in starts and own.isdisjoint(chosen):
             chosen[row.segment] = None
             starts |= own
-    return "".join(reversed(chosen)).encode()[-TOXIC_BYTES:]
+    return list(reversed(chosen))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 6000) -> ToxicityModel:
@@ -183,24 +205,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 6000) -> T
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"]):
                 seen[label].update(word_beginnings(text))
-        rows = [(segment, n, seen[0][segment]) for segment, n in seen[1].items()]
-        rows += [(segment, 0, n) for segment, n in seen[0].items() if segment not in seen[1]]
-        yield pd.DataFrame(rows, columns=["segment", "toxic_docs", "ordinary_docs"])
+        rows = [(*key, n, seen[0][key]) for key, n in seen[1].items()]
+        rows += [(*key, 0, n) for key, n in seen[0].items() if key not in seen[1]]
+        yield pd.DataFrame(rows, columns=["segment", "times", "toxic_docs", "ordinary_docs"])
 
     counted = saved(
         sample.select("text", "label")
-        .mapInPandas(count, "segment string, toxic_docs long, ordinary_docs long")
-        .groupBy("segment")
+        .mapInPandas(count, "segment string, times int, toxic_docs long, ordinary_docs long")
+        .groupBy("segment", "times")
         .agg(F.sum("toxic_docs").alias("toxic_docs"), F.sum("ordinary_docs").alias("ordinary_docs"))
     )
     starts = F.sequence(F.lit(1), F.greatest(F.char_length("text"), F.lit(1)), F.lit(STRETCH_CHARS))
     stretches = (
         sample.where("label = 0").select("text", F.explode(starts).alias("start"))
-        .select(F.lower(F.substr("text", "start", F.lit(STRETCH_CHARS))).alias("stretch"))
+        .select(F.substr("text", "start", F.lit(STRETCH_CHARS)).alias("stretch"))
         .orderBy(F.xxhash64("stretch")).limit(STRETCHES).collect()
     )
-    ordinary = ordinary_dictionary([row.stretch.encode() for row in stretches])
-    model = ToxicityModel(telling_segments(counted, sizes[1], sizes[0]), ordinary, ())
+    segments = telling_segments(counted, sizes[1], sizes[0])
+    ordinary = ordinary_dictionary([row.stretch for row in stretches], segments)
+    model = ToxicityModel("".join(segments).encode()[-TOXIC_BYTES:], ordinary, ())
 
     def gains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

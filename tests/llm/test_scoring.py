@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.llm.language import fit_language, identify_language
 from shelfwise.llm.licenses import PHRASES, TEMPLATES, LicenseAutomaton, scan_licenses, words_of
@@ -62,6 +63,28 @@ def test_toxicity_decision_fits_the_real_class_shares(spark):
     assert scored.where("toxicity >= 0.5").count() / scored.count() < 0.02
 
 
+def test_repeated_stem_of_a_rare_language_is_learnt(spark):
+    """Invented texts: toxic ones of a rare language use many forms of a stem that some ordinary ones use once."""
+    rng = random.Random(5)
+    docs = []
+    for key in range(2000):
+        rare, toxic = key % 5 == 0, rng.random() < 0.15
+        syllables = SYLLABLES["south" if rare else "north"]
+        words = ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(80)]
+        for place in rng.sample(range(80), 4 if toxic else int(rng.random() < 0.3)):
+            if rare:
+                words[place] = "grudmo" + "".join(rng.choices(syllables, k=2))
+            elif toxic:
+                words[place] = "blorfwit"
+        docs.append((key, " ".join(words), int(toxic)))
+    table = spark.createDataFrame(docs, "doc_id long, text string, toxic int")
+    scored = score_toxicity(table, fit_toxicity(table, table.where("doc_id < 1300"))).where("doc_id >= 1300")
+    found = F.avg((F.col("toxicity") >= 0.5).cast("int"))
+    shares = {row.toxic: row.found for row in scored.where("doc_id % 5 = 0").groupBy("toxic").agg(found.alias("found")).collect()}
+    assert shares[1] >= 0.8, shares
+    assert shares[0] <= 0.02, shares
+
+
 def test_junk_scores_low(labelled):
     docs, labels = labelled
     model = fit_quality(docs, labels.where("doc_id < 400"))
