@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import models as ML
 from shelfwise.operators.features import feature_model
-from shelfwise.operators.trees import Bootstrap
+from shelfwise.operators.trees import Bootstrap, fit_classifier, grow_forest
 
 TERMS = ["red", "blue", "sea", "sun", "old", "new"]
 
@@ -68,3 +68,12 @@ def test_copies_are_drawn_as_often_as_single_rows():
         drawn = Bootstrap(42).draws(keys, np.full(len(keys), copies), tree=0, label=1)
         assert abs(drawn.mean() - copies) < 5 * (copies / len(keys)) ** 0.5
         assert drawn.var() == pytest.approx(copies, rel=0.06)
+
+
+def test_a_smaller_forest_is_part_of_a_larger_one(rows):
+    stages = feature_model("book_title", TERMS)
+    small = ML.forest(num_trees=3, max_depth=2)
+    merged = ML.training_rows(stages, rows)
+    larger = grow_forest(merged, len(TERMS), [5, 4, 4, 3], "gini", small.getSeed())
+    cut = fit_classifier(small, merged, len(TERMS), larger)
+    assert [re.sub(r"uid=\w+", "", t.toDebugString) for t in cut.trees] == trees(ML.fit(stages, small, rows))
