@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import models as ML
+from shelfwise.operators import trees as T
 from shelfwise.operators.features import feature_model
 from shelfwise.operators.trees import Bootstrap, fit_classifier, grow_forest
 
@@ -77,3 +78,13 @@ def test_a_smaller_forest_is_part_of_a_larger_one(rows):
     larger = grow_forest(merged, len(TERMS), [5, 4, 4, 3], "gini", small.getSeed())
     cut = fit_classifier(small, merged, len(TERMS), larger)
     assert [re.sub(r"uid=\w+", "", t.toDebugString) for t in cut.trees] == trees(ML.fit(stages, small, rows))
+
+
+def test_models_grown_in_the_same_passes_are_those_grown_apart(rows, monkeypatch):
+    stages = feature_model("book_title", TERMS)
+    estimators = [ML.boosted(max_iter=3, max_depth=2), ML.boosted(max_iter=2, max_depth=3), ML.forest(num_trees=3, max_depth=2)]
+    apart = [trees(ML.fit(stages, e, rows)) for e in estimators]
+    passes, grow_level = [], T.grow_level
+    monkeypatch.setattr(T, "grow_level", lambda *args: passes.append(args[3]) or grow_level(*args))
+    assert [trees(m) for m in ML.fit_all(stages, estimators, rows)] == apart
+    assert passes.count("variance") == 6 and passes.count("gini") == 2
