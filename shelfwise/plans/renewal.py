@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -16,7 +17,7 @@ from shelfwise.operators.features import feature_model, vocabulary_terms
 from shelfwise.plans import store
 from shelfwise.plans.common import clean_table, output_dir
 from shelfwise.plans.text import corpus_vocabulary
-from shelfwise.plans.training import BOOSTED, KINDS, estimator, saved_model
+from shelfwise.plans.training import BOOSTED, KINDS, compared, estimator, saved_model
 from shelfwise.session import ensure_checkpoint_dir
 from shelfwise.sources.tables import read_table
 
@@ -77,21 +78,24 @@ def cross_validated_selection(
     """
     rows = clean_table(spark, data_dir)
     fold = md5_bucket(F.col(TITLE), buckets=FOLDS)
-    folds = [(features_of(rows.where(fold != i)), rows.where(fold != i), rows.where(fold == i)) for i in range(FOLDS)]
     size = {"rf": "num_trees", "gbt": "max_iter"}
     candidates = [(name, depth) for name in KINDS for depth in depths]
-
-    def candidate(name: str, depth: int):
-        return estimator(KINDS[name], **{size[name]: trees, "max_depth": depth})
-
-    found = []
-    for name, depth in candidates:
-        scored = [
-            ML.fit(stages, candidate(name, depth), train).transform(test).select(LABEL, "prediction") for stages, train, test in folds
-        ]
-        found.append(M.binary_metrics(reduce(DataFrame.unionByName, scored), LABEL, "prediction").first())
-    best = max(range(len(found)), key=lambda i: found[i].f1)
-    winner = store.put(spark, data_dir, "selected_model", ML.fit(features_of(rows), candidate(*candidates[best]), rows))
+    estimators = [estimator(KINDS[name], **{size[name]: trees, "max_depth": depth}) for name, depth in candidates]
+
+    def scored(i: int) -> DataFrame:
+        """The confusion counts of all candidates on fold ``i``, after one preparation of the other folds for all of them."""
+        train = rows.where(fold != i)
+        stages = features_of(train)
+        models = ML.fit_all(stages, estimators, train)
+        counts = compared(stages, rows.where(fold == i), [({"candidate": c}, model) for c, model in enumerate(models)])
+        return spark.createDataFrame(counts.collect(), counts.schema)
+
+    with ThreadPoolExecutor(FOLDS) as pool:
+        folds = reduce(DataFrame.unionByName, pool.map(scored, range(FOLDS)))
+    found = M.with_rates(folds.groupBy("candidate").agg(*[F.sum(c).alias(c) for c in M.COUNT_COLUMNS])).orderBy("candidate")
+    found = [row[1:] for row in found.collect()]
+    best = max(range(len(found)), key=lambda i: found[i][-1])
+    winner = store.put(spark, data_dir, "selected_model", ML.fit(features_of(rows), estimators[best], rows))
     test_f1 = M.binary_metrics(winner.transform(clean_table(spark, data_dir, "test_ratings")), LABEL, "prediction").first().f1
     table = [(*c, *m, i == best, test_f1 if i == best else None) for i, (c, m) in enumerate(zip(candidates, found))]
     return spark.createDataFrame(
