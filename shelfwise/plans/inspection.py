@@ -43,9 +43,10 @@ def restored_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, requested title and word: how the probability changes when the word is left out.
 
-    Only words on a model's splits can change its score, so each distinct title
-    is scored once whole and once without each of these. ``flips`` says that the
-    predicted class changes too.
+    Only words on a model's splits can change its score. Many titles have the
+    same of these, so each such set of words is scored once, whole and without
+    each word, for all its titles. ``flips`` says that the predicted class
+    changes too.
     """
     titles = read_table(spark, data_dir, "title_requests").select(TITLE).where(F.col(TITLE).isNotNull()).distinct()
     found = None
@@ -53,15 +54,18 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         model = saved_model(spark, data_dir, kind)
         splits = nodes_of(spark, data_dir, kind, model).where("NOT is_leaf").select("term").distinct()
         # At most one term per split node.
-        terms = F.array(*[F.lit(row.term) for row in splits.collect()]).cast("array<string>")
-        whole = model.transform(titles).select(
+        terms = [row.term for row in splits.collect()]
+        telling = F.array_join(F.array_sort(F.filter(tokens(TITLE), lambda word: word.isin(terms))), " ")
+        told = titles.withColumn("whole", telling).where("whole <> ''")
+        whole = model.transform(told.select(F.col("whole").alias(TITLE)).distinct()).select(
             F.col(TITLE).alias("whole"), ML.p1().alias("p1"), F.col("prediction").alias("class"),
-            F.explode(F.array_intersect(tokens(TITLE), terms)).alias("term"),
+            F.explode(F.array_distinct(tokens(TITLE))).alias("term"),
         )
         without = F.array_join(F.filter(tokens("whole"), lambda word: word != F.col("term")), " ")
         part = model.transform(whole.withColumn(TITLE, without)).select(
-            F.lit(name).alias("model"), F.col("whole").alias(TITLE), "term", "p1", ML.p1().alias("p1_without"),
+            "whole", F.lit(name).alias("model"), "term", "p1", ML.p1().alias("p1_without"),
             (F.col("p1") - ML.p1()).alias("effect"), (F.col("class") != F.col("prediction")).alias("flips"),
         ).where(F.abs("effect") > LEAST_EFFECT)
+        part = told.join(part, "whole").select("model", TITLE, "term", "p1", "p1_without", "effect", "flips")
         found = part if found is None else found.unionByName(part)
     return found

@@ -63,3 +63,23 @@ def test_explanations_equal_scoring_shortened_titles(spark, sf01):
         }
         found = explained.where((F.col("model") == name) & F.col("book_title").isin(titles)).collect()
         assert {(r.book_title, r.term): (round(r.effect, 9), r.flips) for r in found} == wanted
+
+
+def test_titles_of_the_same_telling_words_are_scored_once(spark, sf01, monkeypatch):
+    scored = []
+
+    class Watched:
+        """A model that remembers the rows it is given."""
+
+        def __init__(self, model):
+            self.model, self.stages = model, model.stages
+
+        def transform(self, rows):
+            scored.append(rows)
+            return self.model.transform(rows)
+
+    monkeypatch.setattr(inspection, "saved_model", lambda *of: Watched(training.saved_model(*of)))
+    inspection.explain_predictions(spark, sf01)
+    for whole in scored[::2]:
+        words = [tuple(sorted(re.findall("[a-z0-9_]+", r.book_title.lower()))) for r in whole.collect()]
+        assert words and len(words) == len(set(words))
