@@ -41,13 +41,15 @@ def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
     new_rows = old_rows.unionByName(delivery.where(~held_out))
     test = delivery.where(held_out)
     sides = {"old": (features_of(old_rows), old_rows, old_rows.count()), "new": (features_of(new_rows), new_rows, new_rows.count())}
+    # Both kinds learn from the same rows, which are prepared once for them.
+    models = {
+        side: dict(zip(KINDS, ML.fit_all(stages, [estimator(kind) for kind in KINDS.values()], rows)))
+        for side, (stages, rows, _) in sides.items()
+    }
     results = []
-    for name, kind in KINDS.items():
-        measures, fitted = {}, {}
-        for side, (stages, rows, _) in sides.items():
-            fitted[side] = ML.fit(stages, estimator(kind), rows)
-            measures[side] = M.binary_metrics(fitted[side].transform(test), LABEL, "prediction").first()
-        old, new = measures["old"], measures["new"]
+    for name in KINDS:
+        fitted = {side: models[side][name] for side in sides}
+        old, new = (M.binary_metrics(fitted[side].transform(test), LABEL, "prediction").first() for side in ("old", "new"))
         promoted = new.f1 >= old.f1
         store.put(spark, data_dir, f"current_{name}", fitted["old"])
         if promoted:

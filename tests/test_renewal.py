@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import is_held_out
+from shelfwise.operators import models
 from shelfwise.plans import renewal, store, training
 from shelfwise.plans.common import clean_table
 
@@ -43,8 +44,12 @@ def test_ranking_over_many_ranges(spark):
     assert found == {r.id: n for n, r in enumerate(wanted, 1)}
 
 
-def test_refreshed_models(spark, sf01):
+def test_refreshed_models(spark, sf01, monkeypatch):
+    prepared, prepare = [], models.training_rows
+    monkeypatch.setattr(models, "training_rows", lambda *given: prepared.append(given) or prepare(*given))
     rows = {r.model: r for r in renewal.refresh_models(spark, sf01).collect()}
+    # Once with the delivery and once without, for both kinds of model.
+    assert len(prepared) == 2
     held_out = is_held_out(F.col("book_title"))
     corpus, delivery = clean_table(spark, sf01), clean_table(spark, sf01, "test_ratings")
     old, added = corpus.where(~held_out).count(), delivery.where(~held_out).count()
