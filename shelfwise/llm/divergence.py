@@ -9,9 +9,7 @@ terms whose prefixes all survived are counted and shuffled in the end.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,72 +26,156 @@ LEVELS = (4, 8)
 # Surviving prefixes are marked in a map of this many bits, whatever the corpus. Two prefixes that share a bit
 # only let a rare term live on until complete terms are counted.
 MAP_BITS = 1 << 25
-# Entries that a task counts before it hands them on.
-ENTRIES_AT_ONCE = 500_000
+# Entries that a task adds up before it hands them on, and bytes of text that it splits at once.
+ENTRIES_AT_ONCE = 1_000_000
+TEXT_AT_ONCE = 2 << 20
+# Rows that leave a task together.
+ROWS_AT_ONCE = 100_000
 # Sources and terms compared in one piece of work.
 SOURCE_BLOCK = 128
 TERM_BLOCK = 2000
 UNIT = 1_000_000_000
 
-_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
+# Lower-cases A-Z and makes every other ASCII character but a-z a space.
+_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower())
 
 
-def terms_of(text: str) -> list[bytes]:
-    """Runs of ASCII letters and anything beyond ASCII, in UTF-8, with A-Z lower-cased."""
-    return text.encode("utf-8", "surrogatepass").lower().translate(_LETTERS).split()
+def _bounds(texts: pa.Array) -> np.ndarray:
+    """Where each of ``texts`` (large binary) starts in their data, and where the last one ends."""
+    return np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
 
 
-def _chained(parts: Iterable[Iterable], kind: pa.DataType) -> pa.Array:
-    return pa.array(list(chain.from_iterable(parts)), kind)
+def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Runs of ASCII letters and anything beyond ASCII, with A-Z lower-cased, in ``texts`` (large binary, UTF-8).
 
-
-def survivors(maps: list[tuple[int, bytes]]) -> Callable[[str], Callable[[bytes], bool]]:
-    """A test per language for terms whose prefixes are marked in every map, given as (width, bits)."""
-
-    class Known(dict):
-        """Remembers a term's answer; terms repeat in most documents."""
-
-        def __init__(self, lang: str) -> None:
-            self.start = lang.encode() + b" "
-
-        def __missing__(self, term: bytes) -> bool:
-            if len(self) > ENTRIES_AT_ONCE:
-                self.clear()
-            slots = ((bits, xxhash.xxh64_intdigest(self.start + term[:width], 42) % MAP_BITS) for width, bits in maps)
-            self[term] = alive = all(bits[slot >> 3] >> (slot & 7) & 1 for bits, slot in slots)
-            return alive
-
-    tests: dict[str, Known] = {}
-    return lambda lang: (tests.get(lang) or tests.setdefault(lang, Known(lang))).__getitem__
+    Returns the text and the number of each term found, and the distinct terms in the order of their numbers.
+    """
+    bounds = _bounds(texts)
+    if bounds[0] == bounds[-1]:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), pa.array([], pa.string())
+    data = texts.buffers()[2].slice(bounds[0], bounds[-1] - bounds[0]).to_pybytes().translate(_LETTERS)
+    letters = np.frombuffer(data, np.uint8)
+    bounds = bounds - bounds[0]
+    inside = letters != 32
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    # A term ends with its text, even if the next one begins with a letter.
+    starts = bounds[:-1][bounds[:-1] < len(letters)]
+    begins[starts] = inside[starts]
+    text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(np.flatnonzero(begins), bounds)))
+    offsets = np.append(np.flatnonzero(begins[inside]), np.count_nonzero(inside)).astype(np.int32)
+    found = pa.Array.from_buffers(pa.string(), len(text), [None, pa.py_buffer(offsets), pa.py_buffer(letters[inside])])
+    found = found.dictionary_encode()
+    return text, found.indices.to_numpy().astype(np.int64), found.dictionary
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """64-bit numbers scrambled so that near ones have nothing in common."""
+    x = x + np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(31))
+
+
+def prefix_hashes(terms: pa.Array, width: int) -> np.ndarray:
+    """A 64-bit hash of the first ``width`` bytes of each term."""
+    bounds = np.frombuffer(terms.buffers()[1], np.int32)[: len(terms) + 1]
+    at = np.arange(-(-width // 8) * 8)
+    inside = at < np.minimum(np.diff(bounds), width)[:, None]
+    letters = np.zeros(inside.shape, np.uint8)
+    letters[inside] = np.frombuffer(terms.buffers()[2], np.uint8)[(bounds[:-1, None] + at)[inside]]
+    hashes = np.zeros(len(terms), np.uint64)
+    for eight in letters.view("<u8").T:
+        hashes = _mixed(hashes ^ eight)
+    return hashes
+
+
+def _held_terms(texts: pa.Array, langs: np.ndarray, groups: np.ndarray, maps: list[tuple[int, bytes]],
+                width: int | None = None) -> tuple[np.ndarray, ...]:
+    """What each group of ``texts`` holds of the terms whose prefixes are marked in every map, given as (width, bits).
+
+    ``langs`` has a hash of each text's language, ``groups`` its group, which
+    is of one language. Returns per entry the group, the term, the number of
+    its texts and of its occurrences, and the hash of the language. With
+    ``width``, terms that start with the same bytes count as one of them.
+    """
+    text, term, terms = terms_of(texts)
+    if not len(terms):
+        return groups[:0], terms, text, text, langs[:0]
+    if width:
+        _, one_of, alike = np.unique(prefix_hashes(terms, width), return_index=True, return_inverse=True)
+        term = one_of[alike][term]
+    held, times = np.unique(text * len(terms) + term, return_counts=True)
+    text, term = np.divmod(held, len(terms))
+    _, first, entry = np.unique(groups[text] * len(terms) + term, return_index=True, return_inverse=True)
+    texts_with, occurrences = np.bincount(entry), np.bincount(entry, times).astype(np.int64)
+    text, term = text[first], term[first]
+    alive = np.ones(len(first), bool)
+    for length, bits in maps:
+        slot = _mixed(prefix_hashes(terms, length)[term] ^ langs[text]) % np.uint64(MAP_BITS)
+        alive &= (np.frombuffer(bits, np.uint8)[slot >> np.uint64(3)] >> (slot & np.uint64(7)) & 1).astype(bool)
+    text, term = text[alive], term[alive]
+    return groups[text], terms.take(pa.array(term)), texts_with[alive], occurrences[alive], langs[text]
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut between documents into pieces of about TEXT_AT_ONCE; their ``text`` becomes large binary."""
+    for batch in batches:
+        if batch.num_rows:
+            batch = batch.set_column(batch.num_columns - 1, "text", batch.column("text").cast(pa.large_binary()))
+            bounds = _bounds(batch.column("text"))
+            at = 0
+            while at < batch.num_rows:
+                end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + TEXT_AT_ONCE, side="right")) - 1)
+                yield batch.slice(at, end - at)
+                at = end
+
+
+def _added_up(tables: Iterable[pa.Table], keys: list[str]) -> Iterator[pa.Table]:
+    """The tables with the other columns of equal ``keys`` added up, as far as ENTRIES_AT_ONCE allows."""
+    held: list[pa.Table] = []
+
+    def total() -> pa.Table:
+        table = pa.concat_tables(held)
+        sums = [c for c in table.column_names if c not in keys]
+        added = table.group_by(keys, use_threads=False).aggregate([(c, "sum") for c in sums])
+        return added.select([*keys, *[f"{c}_sum" for c in sums]]).rename_columns([*keys, *sums])
+
+    for table in tables:
+        held.append(table)
+        if sum(t.num_rows for t in held) > ENTRIES_AT_ONCE:
+            held = [total()]
+            if held[0].num_rows > ENTRIES_AT_ONCE // 2:
+                yield held.pop()
+    if held:
+        yield total()
+
+
+def _lang_hashes(langs: list[str]) -> np.ndarray:
+    known = {lang: xxhash.xxh64_intdigest(lang.encode()) for lang in set(langs)}
+    return np.array([known[lang] for lang in langs], np.uint64)
 
 
 def _surviving_prefixes(docs: DataFrame, width: int, maps: list[tuple[int, bytes]], min_docs: int) -> bytes:
     """The map of prefixes of ``width`` bytes that ``min_docs`` documents of a language hold."""
     shared = docs.sparkSession.sparkContext.broadcast(maps)
 
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for piece in _slices(batches):
+            langs = _lang_hashes(piece.column("lang").to_pylist())
+            groups = np.unique(langs, return_inverse=True)[1]
+            _, terms, held_by, _, langs = _held_terms(piece.column("text"), langs, groups, shared.value, width)
+            if len(terms):
+                yield pa.table({"prefix": _mixed(prefix_hashes(terms, width) ^ langs).view(np.int64), "docs": held_by})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        test = survivors(shared.value)
-        seen: dict[str, Counter] = defaultdict(Counter)
-
-        def rows() -> pa.RecordBatch:
-            langs = [lang for lang, counts in seen.items() for _ in counts]
-            found = [pa.array(langs, pa.string()), _chained(seen.values(), pa.binary()), _chained(map(dict.values, seen.values()), pa.int64())]
-            seen.clear()
-            return pa.RecordBatch.from_arrays(found, ["lang", "prefix", "docs"])
-
-        for batch in batches:
-            for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
-                seen[lang].update({term[:width] for term in filter(test(lang), set(terms_of(text)))})
-            if sum(map(len, seen.values())) > ENTRIES_AT_ONCE:
-                yield rows()
-        yield rows()
-
-    counted = docs.select("lang", "text").mapInArrow(count, "lang string, prefix binary, docs long")
-    # The same hash as in the test, of language, space and prefix.
-    key = F.concat(F.encode("lang", "UTF-8"), F.lit(b" "), "prefix")
-    slot = F.pmod(F.xxhash64(key), F.lit(MAP_BITS)) + 1
-    kept = counted.groupBy("lang", "prefix").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
+        for table in _added_up(prefixes(batches), ["prefix"]):
+            yield from table.to_batches(ROWS_AT_ONCE)
+
+    counted = docs.select("lang", "text").mapInArrow(count, "prefix long, docs long")
+    kept = counted.groupBy("prefix").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
     # Spark's bitmaps number their bits from 1.
+    slot = F.pmod("prefix", F.lit(MAP_BITS)) + 1
     parts = kept.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
     )
@@ -117,31 +199,20 @@ def iceberg_counts(docs: DataFrame, min_docs: int = 10, levels: tuple[int, ...]
     shared = docs.sparkSession.sparkContext.broadcast(maps)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        test = survivors(shared.value)
-        docs_with: dict[tuple[str, str], Counter] = defaultdict(Counter)
-        total: dict[tuple[str, str], Counter] = defaultdict(Counter)
-
-        def rows() -> pa.RecordBatch:
-            groups = [group for group, counts in total.items() for _ in counts]
-            found = [
-                pa.array([lang for lang, _ in groups], pa.string()),
-                pa.array([source for _, source in groups], pa.string()),
-                _chained(total.values(), pa.binary()).cast(pa.string()),
-                _chained((map(docs_with[group].__getitem__, counts) for group, counts in total.items()), pa.int64()),
-                _chained(map(dict.values, total.values()), pa.int64()),
-            ]
-            docs_with.clear()
-            total.clear()
-            return pa.RecordBatch.from_arrays(found, ["lang", "source", "term", "docs", "count"])
-
-        for batch in batches:
-            for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
-                terms = list(filter(test(lang), terms_of(text)))
-                total[lang, source].update(terms)
-                docs_with[lang, source].update(set(terms))
-            if sum(map(len, total.values())) > ENTRIES_AT_ONCE:
-                yield rows()
-        yield rows()
+        numbers: dict[tuple[str, str], int] = {}
+
+        def terms() -> Iterator[pa.Table]:
+            for piece in _slices(batches):
+                langs, sources = piece.column("lang").to_pylist(), piece.column("source").to_pylist()
+                groups = np.array([numbers.setdefault(group, len(numbers)) for group in zip(langs, sources)])
+                held = _held_terms(piece.column("text"), _lang_hashes(langs), groups, shared.value)
+                yield pa.table(dict(zip(("group", "term", "docs", "count"), held)))
+
+        for table in _added_up(terms(), ["group", "term"]):
+            group = table.column("group")
+            names = [pa.array(part, pa.string()).take(group.combine_chunks()) for part in zip(*numbers)]
+            found = pa.table([*names, *table.columns[1:]], ["lang", "source", "term", "docs", "count"])
+            yield from found.to_batches(ROWS_AT_ONCE)
 
     counted = saved(
         docs.select("lang", "source", "text")

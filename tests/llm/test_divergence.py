@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from shelfwise.llm import divergence
@@ -71,6 +72,21 @@ def test_audit_equals_plain_counting(spark, documents, monkeypatch, source_block
     assert set(found) == plain_audit(documents, 10, 4)
 
 
+def test_pieces_of_a_task_add_up(spark, documents, monkeypatch):
+    monkeypatch.setattr(divergence, "TEXT_AT_ONCE", 300)
+    monkeypatch.setattr(divergence, "ENTRIES_AT_ONCE", 50)
+    docs = spark.createDataFrame(documents, "lang string, source string, text string").coalesce(1)
+    assert {tuple(r) for r in source_divergence(docs, min_docs=10).collect()} == plain_audit(documents, 10, 10)
+
+
+def test_terms_are_split_for_many_texts_at_once():
+    texts = pa.array(["skipped", "", "One two", "TWO-été", "", "7", "été"]).cast(pa.large_binary())[1:]
+    text, term, terms = divergence.terms_of(texts)
+    assert terms.to_pylist() == ["one", "two", "été"]
+    assert list(zip(text, term)) == [(1, 0), (1, 1), (2, 1), (2, 2), (5, 2)]
+    assert len(divergence.terms_of(texts[:1])[0]) == 0
+
+
 def test_odd_documents_are_audited(spark, odd_docs, no_docs):
     renamed = odd_docs.withColumnsRenamed({"count": "term", "label": "p", "line": "group_id"})
     found = {tuple(r) for r in source_divergence(renamed, min_docs=2).collect()}
