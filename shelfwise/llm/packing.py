@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,7 +55,7 @@ def token_pieces(
     """
     ship_by_value(__name__)
 
-    columns = ["doc_id", "start", "length", "doc_tokens", "ids"]
+    schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
     tokenizer = Tokenizer.from_file(tokenizer_file)
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     # Broadcast, so that a Python worker builds them once for all its tasks and needs no vocabulary file.
@@ -67,26 +67,27 @@ def token_pieces(
             return complete.value.encode(text, add_special_tokens=False).ids
         return fast.value.encode_ordinary(text)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+
+        def pieces() -> pa.RecordBatch:
+            kinds = [pa.int64()] * 4 + [pa.binary()]
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
+            rows.clear()
+            return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
+
         for batch in batches:
-            rows: list[tuple] = []
-            for key, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encode(text or ""), end_id], "<u4")
-                rows += [
-                    (key, at, min(length, len(ids) - at), len(ids), ids[at : at + length].tobytes())
-                    for at in range(0, len(ids), length)
-                ]
-                if len(rows) >= PIECES_AT_ONCE:
-                    yield pd.DataFrame(rows, columns=columns)
-                    rows = []
-            if rows:
-                yield pd.DataFrame(rows, columns=columns)
-
-    # Ids travel as text, because pandas would turn a column with nulls into floating point.
-    pieces = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
-        run, "doc_id string, start long, length long, doc_tokens long, ids binary"
-    )
-    return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
+            # Texts leave their column one by one, so that a worker never holds a second copy of all of them.
+            for key, text in zip(*batch.columns):
+                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
+                for at in range(0, len(ids), length):
+                    rows.append((key.as_py(), at, min(length, len(ids) - at), len(ids), ids[at : at + length].tobytes()))
+                    if len(rows) >= PIECES_AT_ONCE:
+                        yield pieces()
+        if rows:
+            yield pieces()
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
 def packing_patterns(histogram: dict[int, int], length: int) -> dict[tuple[int, ...], int]:
